@@ -257,3 +257,96 @@ def cancellation_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return quality.revenue_reconciliation(retail_fact(spark, folder))
+
+
+# --- storage ------------------------------------------------------------------
+
+def write_raw_table(spark: SparkSession, folder: str) -> DataFrame:
+    from tillroll.sources.warehouse import write_raw_table as _write_raw
+
+    return _write_raw(retail_raw(spark, folder), f"{run_dir(spark, 'warehouse')}/raw_invoice_lines")
+
+
+def write_fact_table(spark: SparkSession, folder: str) -> DataFrame:
+    from tillroll.sources.warehouse import write_fact_table as _write_fact
+
+    return _write_fact(retail_fact(spark, folder), f"{run_dir(spark, 'warehouse')}/fct_transactions")
+
+
+def scan_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the fact table, then read it back through the partition-aware scan."""
+    from tillroll.sources.warehouse import scan_fact as _scan, write_fact_table as _write_fact
+
+    path = f"{run_dir(spark, 'warehouse')}/fct_transactions"
+    _write_fact(retail_fact(spark, folder), path)
+    return _scan(spark, path)
+
+
+def build_warehouse(spark: SparkSession, folder: str, skip_if_exists: bool = False) -> DataFrame:
+    from tillroll.plans.warehouse_job import build_warehouse as _build
+
+    return _build(retail_raw(spark, folder), run_dir(spark, "warehouse"), skip_if_exists).fact
+
+
+def register_metric_views(spark: SparkSession, folder: str, mode: str = retention.CALENDAR) -> DataFrame:
+    from tillroll.plans.views import register_metric_views as _register, view_row_counts
+
+    _register(retail_fact(spark, folder), mode)
+    return view_row_counts(spark)
+
+
+def list_relations(spark: SparkSession, folder: str) -> DataFrame:
+    from tillroll.plans.views import list_relations as _list, register_metric_views as _register
+    from tillroll.plans.views import register_stored_tables
+    from tillroll.plans.warehouse_job import build_warehouse as _build
+
+    built = _build(retail_raw(spark, folder), run_dir(spark, "warehouse"))
+    register_stored_tables(spark, built.raw_path, built.fact_path)
+    _register(built.fact)
+    return _list(spark)
+
+
+def preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    from tillroll.sources.warehouse import preview as _preview
+
+    return _preview(write_fact_table(spark, folder), n)
+
+
+# --- report requests in batch ---------------------------------------------------
+
+def _requests(spark: SparkSession, folder: str) -> DataFrame:
+    from tillroll.sources.tables import REPORT_REQUESTS
+
+    return read_table(spark, folder, REPORT_REQUESTS)
+
+
+def kpi_snapshot_per_request(spark: SparkSession, folder: str) -> DataFrame:
+    from tillroll.plans import requests as rq
+
+    result = rq.kpi_snapshot_per_request(_requests(spark, folder), retail_fact(spark, folder))
+    return rq.write_per_request(result, f"{run_dir(spark, 'requests')}/kpi_snapshot")
+
+
+def mrr_per_request(spark: SparkSession, folder: str) -> DataFrame:
+    from tillroll.plans import requests as rq
+
+    return rq.mrr_per_request(_requests(spark, folder), retail_fact(spark, folder))
+
+
+def top_products_per_request(spark: SparkSession, folder: str) -> DataFrame:
+    from tillroll.plans import requests as rq
+
+    return rq.top_products_per_request(_requests(spark, folder), retail_fact(spark, folder))
+
+
+def revenue_by_country_per_request(spark: SparkSession, folder: str) -> DataFrame:
+    from tillroll.plans import requests as rq
+
+    return rq.revenue_by_country_per_request(_requests(spark, folder), retail_fact(spark, folder))
+
+
+def report_tables_per_request(spark: SparkSession, folder: str) -> DataFrame:
+    from tillroll.plans import requests as rq
+
+    result = rq.report_tables_per_request(_requests(spark, folder), retail_fact(spark, folder))
+    return rq.write_per_request(result, f"{run_dir(spark, 'requests')}/report_tables", partition_by="request_id")

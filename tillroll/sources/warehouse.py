@@ -30,21 +30,30 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def write_raw_table(raw: DataFrame, path: str) -> DataFrame:
-    """Store every raw row and column unchanged, replacing earlier content; return it read back."""
+def write_raw_table(raw: DataFrame, path: str, observation: Observation | None = None) -> DataFrame:
+    """Store every raw row and column unchanged, replacing earlier content; return it read back.
+
+    With `observation`, the number of rows written is gathered as `rows` during the write.
+    """
+    if observation is not None:
+        raw = raw.observe(observation, F.count(F.lit(1)).alias("rows"))
     raw.write.mode("overwrite").parquet(path)
     return raw.sparkSession.read.parquet(path)
 
 
-def write_fact_table(fct: DataFrame, path: str) -> DataFrame:
+def write_fact_table(fct: DataFrame, path: str, observation: Observation | None = None) -> DataFrame:
     """Replace the fact table with `fct`, one folder per month; return it read back.
 
     The overwrite is static, whatever the session's default, so months absent
-    from the new input disappear.
+    from the new input disappear. With `observation`, the number of rows written
+    is gathered as `rows`; it is attached above the range exchange, so the
+    sampling pass that picks the range bounds does not count rows twice.
     """
+    ranged = fct.select(*FACT_COLUMNS).repartitionByRange("invoice_month", "invoice_no")
+    if observation is not None:
+        ranged = ranged.observe(observation, F.count(F.lit(1)).alias("rows"))
     (
-        fct.select(*FACT_COLUMNS)
-        .repartitionByRange("invoice_month", "invoice_no")
+        ranged
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("invoice_month")
