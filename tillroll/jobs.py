@@ -350,3 +350,81 @@ def report_tables_per_request(spark: SparkSession, folder: str) -> DataFrame:
 
     result = rq.report_tables_per_request(_requests(spark, folder), retail_fact(spark, folder))
     return rq.write_per_request(result, f"{run_dir(spark, 'requests')}/report_tables", partition_by="request_id")
+
+
+# --- delivery feed ------------------------------------------------------------
+
+FEED_CUTOFF = dt.datetime(2023, 6, 1)
+LATE_BOUND_DAYS = 7
+
+
+def _arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    from tillroll.sources.tables import LINE_ARRIVALS
+
+    return read_table(spark, folder, LINE_ARRIVALS)
+
+
+def _run_feed(spark: SparkSession, folder: str, rollups: tuple[str, ...] = ()):
+    from tillroll.streaming.upsert import run_upsert
+
+    base = run_dir(spark, "feed")
+    return run_upsert(spark, folder, f"{base}/tables", f"{base}/checkpoint",
+                      file_pattern="line_arrivals.parquet", rollups=rollups)
+
+
+def stream_fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    from tillroll.streaming.upsert import current_lines
+
+    job = _run_feed(spark, folder)
+    return current_lines(spark, job.versions_path)
+
+
+def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    job = _run_feed(spark, folder, ("monthly_revenue",))
+    return job.read_rollup(spark, "monthly_revenue").filter("lines > 0").select("invoice_month", "mrr")
+
+
+def stream_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    job = _run_feed(spark, folder, ("monthly_active",))
+    return job.read_rollup(spark, "monthly_active").filter("active_customers > 0")
+
+
+def stream_daily_revenue_late_cut(spark: SparkSession, folder: str, bound_days: int = LATE_BOUND_DAYS) -> DataFrame:
+    from tillroll.streaming.upsert import daily_revenue, run_late_cut
+
+    base = run_dir(spark, "feed_late_cut")
+    versions = run_late_cut(spark, folder, f"{base}/tables", f"{base}/checkpoint",
+                            file_pattern="line_arrivals.parquet", bound_days=bound_days)
+    return daily_revenue(spark.read.parquet(versions))
+
+
+def merge_arrivals_into_fact(spark: SparkSession, folder: str, cutoff: dt.datetime = FEED_CUTOFF) -> DataFrame:
+    from tillroll.streaming.history import merge_arrivals, store_export_fact
+
+    path = f"{run_dir(spark, 'merge')}/fct_transactions"
+    store_export_fact(retail_raw(spark, folder), path)
+    return merge_arrivals(path, _arrivals(spark, folder), cutoff)
+
+
+def monthly_revenue_as_of_close(spark: SparkSession, folder: str) -> DataFrame:
+    from tillroll.streaming.history import monthly_revenue_as_of_close as _as_of_close
+
+    return _as_of_close(_arrivals(spark, folder))
+
+
+def feed_quality_daily(spark: SparkSession, folder: str) -> DataFrame:
+    from tillroll.streaming.history import feed_quality_daily as _quality
+
+    return _quality(_arrivals(spark, folder))
+
+
+def combined_fact_table(spark: SparkSession, folder: str) -> DataFrame:
+    """All three line sources as one fact table, stored partitioned by month and read back."""
+    from tillroll.streaming.history import combined_fact_table as _combined
+
+    combined = _combined(retail_raw(spark, folder), read_table(spark, folder, WORKBOOK_LINES),
+                         _arrivals(spark, folder))
+    path = f"{run_dir(spark, 'combined')}/fct_all_sources"
+    (combined.repartitionByRange("invoice_month", "invoice_no").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("invoice_month").parquet(path))
+    return spark.read.schema(combined.schema).parquet(path).select(*combined.columns)
