@@ -428,3 +428,17 @@ def combined_fact_table(spark: SparkSession, folder: str) -> DataFrame:
     (combined.repartitionByRange("invoice_month", "invoice_no").write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy("invoice_month").parquet(path))
     return spark.read.schema(combined.schema).parquet(path).select(*combined.columns)
+
+
+# --- sketches -----------------------------------------------------------------
+
+def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    from tillroll.operators.approximate import approx_active_customers as _approx
+
+    return _approx(retail_fact(spark, folder))
+
+
+def approx_order_value_deciles(spark: SparkSession, folder: str) -> DataFrame:
+    from tillroll.operators.approximate import approx_order_value_deciles as _deciles
+
+    return _deciles(retail_fact(spark, folder))
