@@ -39,6 +39,19 @@ def _close(a, b, rel):
     return a == b
 
 
+SOURCE_TABLES = ("retail_lines", "workbook_lines", "line_arrivals", "report_requests")
+
+
+def duck_for(folder: str):
+    """A DuckDB connection with the source tables of `folder` as views under their names."""
+    import duckdb
+
+    con = duckdb.connect()
+    for t in SOURCE_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
 def spark_rows(df):
     return [tuple(_norm(v) for v in r) for r in df.collect()]
 

@@ -5,8 +5,7 @@ from pathlib import Path
 import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-SOURCE_TABLES = ("retail_lines", "workbook_lines", "line_arrivals", "report_requests")
+sys.path.insert(0, str(Path(__file__).resolve().parent))
 
 
 @pytest.fixture(scope="session")
@@ -31,20 +30,15 @@ def spark():
     return local_session(cores=8, shuffle_partitions=8)
 
 
-def duck_for(folder: str):
-    import duckdb
-
-    con = duckdb.connect()
-    for t in SOURCE_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck(sf_dir):
+    from compare import duck_for
+
     return duck_for(sf_dir)
 
 
 @pytest.fixture(scope="session")
 def duck_odd(odd_dir):
+    from compare import duck_for
+
     return duck_for(odd_dir)

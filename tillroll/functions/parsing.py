@@ -59,7 +59,19 @@ def parse_number(col: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.NumericType):
         return finite(col.cast("double"))
     text = strip_whitespace(col)
-    value = text.try_cast("double")
+    return decimal_value(text, text.try_cast("double"))
+
+
+def number_text(col: Column, dtype: T.DataType) -> Column:
+    """First step of `parse_number`: the trimmed text (or the typed value as a double)."""
+    return col.cast("double") if isinstance(dtype, T.NumericType) else strip_whitespace(col)
+
+
+def decimal_value(text: Column, value: Column) -> Column:
+    """Second step of `parse_number`: `value` (the text cast to double) when the text is a
+    finite decimal number, else null. For typed input pass the double as both arguments."""
+    if text is value:
+        return finite(value)
     is_decimal = F.translate(text, DECIMAL_NUMBER_CHARS, "") == F.lit("")
     return F.when(is_decimal & (F.abs(value) < F.lit(float("inf"))), value)
 

@@ -17,10 +17,19 @@ WHITESPACE = (
 )
 
 
+WHITESPACE_CODES = [ord(ch) for ch in WHITESPACE]
+
+
 def strip_whitespace(col: Column | str) -> Column:
-    """Remove white space from both ends of a text value, keeping case and inner spaces."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.btrim(c.cast("string"), F.lit(WHITESPACE))
+    """Remove white space from both ends of a text value, keeping case and inner spaces.
+
+    Trimming with a set of Unicode characters is comparatively slow, and most
+    values have nothing to trim, so the first and last code points are checked
+    first and only values with white space at an edge are trimmed.
+    """
+    c = (F.col(col) if isinstance(col, str) else col).cast("string")
+    at_edge = F.ascii(c).isin(WHITESPACE_CODES) | F.ascii(F.substring(c, -1, 1)).isin(WHITESPACE_CODES)
+    return F.when(at_edge, F.btrim(c, F.lit(WHITESPACE))).otherwise(c)
 
 
 def strip_name(name: str) -> str:

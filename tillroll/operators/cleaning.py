@@ -10,14 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.functions.parsing import (
     DECIMAL_NUMBER_PATTERN,
     INT_MAX,
     ISO_DATETIME_PATTERN,
     MONTH_FIRST_DATETIME_PATTERN,
+    decimal_value,
     fits_int,
-    parse_number,
+    number_text,
     parse_timestamp,
 )
 from tillroll.functions.text import WHITESPACE, strip_whitespace
@@ -76,22 +78,34 @@ def parse_lines(raw: DataFrame, missing_text: str | None = None) -> DataFrame:
         value = strip_whitespace(name)
         return F.coalesce(value, F.lit(missing_text)) if missing_text is not None else value
 
-    quantity = parse_number(F.col("Quantity"), types["Quantity"])
-    customer = parse_number(F.col("CustomerID"), types["CustomerID"])
-    values = F.struct(
+    # Step 1, a projection: trim every text once and cast the number texts once.
+    numbers = ("Quantity", "UnitPrice", "CustomerID")
+    typed = {n: isinstance(types[n], T.NumericType) for n in numbers}
+    prepared = raw.select(
+        "*",
         text("InvoiceNo").alias("_invoice_no"),
         text("StockCode").alias("_stock_code"),
         text("Description").alias("_description"),
         text("Country").alias("_country"),
         parse_timestamp(F.col("InvoiceDate"), types["InvoiceDate"]).alias("_invoice_timestamp"),
+        *[number_text(F.col(n), types[n]).alias(f"_t_{n}") for n in numbers],
+        *[F.col(f"_t_{n}").try_cast("double").alias(f"_v_{n}") for n in numbers if not typed[n]],
+    )
+
+    def number(n: str) -> Column:
+        t = F.col(f"_t_{n}")
+        return decimal_value(t, t) if typed[n] else decimal_value(t, F.col(f"_v_{n}"))
+
+    quantity, customer = number("Quantity"), number("CustomerID")
+    checked = F.struct(
         F.when(fits_int(F.bround(quantity, 0)), quantity).alias("_quantity"),
-        parse_number(F.col("UnitPrice"), types["UnitPrice"]).alias("_unit_price"),
+        number("UnitPrice").alias("_unit_price"),
         F.when(F.abs(customer) < F.lit(INT_MAX + 1.0), customer).alias("_customer_id"),
     )
-    # Generating the parsed values as columns evaluates each parser once per row:
-    # later filters and projections refer to the generated columns instead of
-    # having the parse expressions inlined into them again and again.
-    parsed = raw.select("*", F.inline(F.array(values)))
+    # Step 2, a generator: the checked numbers become columns that later filters
+    # and projections refer to, so no parse step is inlined and repeated there.
+    helpers = [f"_t_{n}" for n in numbers] + [f"_v_{n}" for n in numbers if not typed[n]]
+    parsed = prepared.select("*", F.inline(F.array(checked))).drop(*helpers)
     return parsed.withColumn("_reason", rejection_reason())
 
 
