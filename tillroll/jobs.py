@@ -442,3 +442,20 @@ def approx_order_value_deciles(spark: SparkSession, folder: str) -> DataFrame:
     from tillroll.operators.approximate import approx_order_value_deciles as _deciles
 
     return _deciles(retail_fact(spark, folder))
+
+
+def rejection_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines dropped by cleaning, counted per first broken rule."""
+    return cleaning.rejection_counts(cleaning.rejected_lines(retail_raw(spark, folder)))
+
+
+# --- scoring --------------------------------------------------------------------
+
+SCORING_HISTORY_END = dt.date(2023, 5, 31)
+
+
+def next_month_buyer_scores(spark: SparkSession, folder: str,
+                            history_end: dt.date = SCORING_HISTORY_END) -> DataFrame:
+    from tillroll.operators.scoring import next_month_buyer_scores as _scores
+
+    return _scores(retail_fact(spark, folder), history_end)

@@ -259,6 +259,10 @@ SELECT CAST(count(*) AS BIGINT) AS raw_rows,
        CAST(count(*) FILTER (WHERE _reason IS NULL) AS BIGINT) AS clean_rows
 FROM ({PARSED_RETAIL_LINES_SQL}) parsed
 """
+REJECTION_COUNTS_SQL = f"""
+SELECT _reason AS reason, count(*) AS lines
+FROM ({PARSED_RETAIL_LINES_SQL}) parsed WHERE _reason IS NOT NULL GROUP BY 1
+"""
 REQUIRED_COLUMNS_SQL = (
     "SELECT r.column_name, r.column_name IN "
     f"(SELECT trim(column_name, {_WS_SQL}) FROM (DESCRIBE retail_lines)) AS present\n"
