@@ -33,6 +33,18 @@ def retail_fact(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_transactions(retail_raw(spark, folder))
 
 
+def stored_retail_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the export once, store it partitioned by month in this run's folder, and scan it.
+
+    Jobs that read the fact lines several times use this, as a production
+    report reads the warehouse's fact table: one parse, then columnar scans that
+    prune columns and months.
+    """
+    from tillroll.sources.warehouse import write_fact_table as _write_fact
+
+    return _write_fact(retail_fact(spark, folder), f"{run_dir(spark, 'fact')}/fct_transactions")
+
+
 # --- cleaning -----------------------------------------------------------------
 
 def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,7 +193,7 @@ def top_product_revenue(spark: SparkSession, folder: str, flt: ReportFilter = SA
 
 def kpi_snapshot(spark: SparkSession, folder: str, flt: ReportFilter = SAMPLE_FILTER,
                  mode: str = retention.CALENDAR) -> DataFrame:
-    return report.kpi_snapshot(retail_fact(spark, folder), flt, mode)
+    return report.kpi_snapshot(stored_retail_fact(spark, folder), flt, mode)
 
 
 def kpi_display(spark: SparkSession, folder: str, flt: ReportFilter = SAMPLE_FILTER,
@@ -191,7 +203,7 @@ def kpi_display(spark: SparkSession, folder: str, flt: ReportFilter = SAMPLE_FIL
 
 def report_tables(spark: SparkSession, folder: str, flt: ReportFilter = SAMPLE_FILTER,
                   mode: str = retention.CALENDAR, top_n: int = 10) -> DataFrame:
-    return report.report_tables(retail_fact(spark, folder), flt, mode, top_n,
+    return report.report_tables(stored_retail_fact(spark, folder), flt, mode, top_n,
                                 output_dir=run_dir(spark, "report"))
 
 
@@ -256,7 +268,7 @@ def cancellation_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.revenue_reconciliation(retail_fact(spark, folder))
+    return quality.revenue_reconciliation(stored_retail_fact(spark, folder))
 
 
 # --- storage ------------------------------------------------------------------
@@ -291,7 +303,7 @@ def build_warehouse(spark: SparkSession, folder: str, skip_if_exists: bool = Fal
 def register_metric_views(spark: SparkSession, folder: str, mode: str = retention.CALENDAR) -> DataFrame:
     from tillroll.plans.views import register_metric_views as _register, view_row_counts
 
-    _register(retail_fact(spark, folder), mode)
+    _register(stored_retail_fact(spark, folder), mode)
     return view_row_counts(spark)
 
 
@@ -323,32 +335,32 @@ def _requests(spark: SparkSession, folder: str) -> DataFrame:
 def kpi_snapshot_per_request(spark: SparkSession, folder: str) -> DataFrame:
     from tillroll.plans import requests as rq
 
-    result = rq.kpi_snapshot_per_request(_requests(spark, folder), retail_fact(spark, folder))
+    result = rq.kpi_snapshot_per_request(_requests(spark, folder), stored_retail_fact(spark, folder))
     return rq.write_per_request(result, f"{run_dir(spark, 'requests')}/kpi_snapshot")
 
 
 def mrr_per_request(spark: SparkSession, folder: str) -> DataFrame:
     from tillroll.plans import requests as rq
 
-    return rq.mrr_per_request(_requests(spark, folder), retail_fact(spark, folder))
+    return rq.mrr_per_request(_requests(spark, folder), stored_retail_fact(spark, folder))
 
 
 def top_products_per_request(spark: SparkSession, folder: str) -> DataFrame:
     from tillroll.plans import requests as rq
 
-    return rq.top_products_per_request(_requests(spark, folder), retail_fact(spark, folder))
+    return rq.top_products_per_request(_requests(spark, folder), stored_retail_fact(spark, folder))
 
 
 def revenue_by_country_per_request(spark: SparkSession, folder: str) -> DataFrame:
     from tillroll.plans import requests as rq
 
-    return rq.revenue_by_country_per_request(_requests(spark, folder), retail_fact(spark, folder))
+    return rq.revenue_by_country_per_request(_requests(spark, folder), stored_retail_fact(spark, folder))
 
 
 def report_tables_per_request(spark: SparkSession, folder: str) -> DataFrame:
     from tillroll.plans import requests as rq
 
-    result = rq.report_tables_per_request(_requests(spark, folder), retail_fact(spark, folder))
+    result = rq.report_tables_per_request(_requests(spark, folder), stored_retail_fact(spark, folder))
     return rq.write_per_request(result, f"{run_dir(spark, 'requests')}/report_tables", partition_by="request_id")
 
 
@@ -425,7 +437,7 @@ def combined_fact_table(spark: SparkSession, folder: str) -> DataFrame:
     combined = _combined(retail_raw(spark, folder), read_table(spark, folder, WORKBOOK_LINES),
                          _arrivals(spark, folder))
     path = f"{run_dir(spark, 'combined')}/fct_all_sources"
-    (combined.repartitionByRange("invoice_month", "invoice_no").write.mode("overwrite")
+    (combined.hint("rebalance", "invoice_month").write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy("invoice_month").parquet(path))
     return spark.read.schema(combined.schema).parquet(path).select(*combined.columns)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -29,11 +29,23 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise `df` in the shared checkpoint folder and return a DataFrame reading it back."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the shared folder for one run of `job`."""
     return f"{shared_dir(spark)}/tillroll/{job}-{uuid.uuid4().hex[:12]}"
 
 
+# Let the JIT compile Spark's large generated methods too. By default HotSpot
+# never compiles methods above 8000 bytes of bytecode, and a fused cleaning
+# stage exceeds that, so it would run interpreted. Recommended for clusters too.
+JIT_OPTIONS = "-XX:-DontCompileHugeMethods"
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A local session for development and tests: UI off, adaptive execution on."""
     builder = (
@@ -45,6 +57,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
+        .config("spark.driver.extraJavaOptions", JIT_OPTIONS)
+        .config("spark.executor.extraJavaOptions", JIT_OPTIONS)
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

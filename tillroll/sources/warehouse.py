@@ -1,10 +1,10 @@
 """Parquet storage for the raw lineage table, the fact table and quarantine.
 
 The fact table is partitioned by `invoice_month`, so month filters prune whole
-folders. Before the write, rows are range-partitioned by (month, invoice): a
-large month is spread over many tasks while each task still writes only one or
-two month folders, avoiding both a single task per month and a small file per
-task and month.
+folders. Before the write, rows are rebalanced by month: adaptive execution
+sizes the write tasks, splitting a large month over several tasks and merging
+small months, so each task writes few, reasonably sized files and no task
+holds a whole busy month.
 """
 
 from __future__ import annotations
@@ -46,10 +46,9 @@ def write_fact_table(fct: DataFrame, path: str, observation: Observation | None
 
     The overwrite is static, whatever the session's default, so months absent
     from the new input disappear. With `observation`, the number of rows written
-    is gathered as `rows`; it is attached above the range exchange, so the
-    sampling pass that picks the range bounds does not count rows twice.
+    is gathered as `rows` during the write.
     """
-    ranged = fct.select(*FACT_COLUMNS).repartitionByRange("invoice_month", "invoice_no")
+    ranged = fct.select(*FACT_COLUMNS).hint("rebalance", "invoice_month")
     if observation is not None:
         ranged = ranged.observe(observation, F.count(F.lit(1)).alias("rows"))
     (
