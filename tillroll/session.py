@@ -29,6 +29,19 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def ship_functions(*modules) -> None:
+    """Serialise Python functions of these packages by value when Spark sends them to executors.
+
+    Functions run by `mapInPandas` or `applyInPandas` are normally pickled by
+    reference, so every executor would need this library installed. Pickling
+    them by value makes a job run wherever the driver can import the library.
+    """
+    from pyspark import cloudpickle
+
+    for module in modules:
+        cloudpickle.register_pickle_by_value(module)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise `df` in the shared checkpoint folder and return a DataFrame reading it back."""
     shared_dir(df.sparkSession)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import REJECT_REASONS
@@ -30,29 +30,21 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def write_raw_table(raw: DataFrame, path: str, observation: Observation | None = None) -> DataFrame:
-    """Store every raw row and column unchanged, replacing earlier content; return it read back.
-
-    With `observation`, the number of rows written is gathered as `rows` during the write.
-    """
-    if observation is not None:
-        raw = raw.observe(observation, F.count(F.lit(1)).alias("rows"))
+def write_raw_table(raw: DataFrame, path: str) -> DataFrame:
+    """Store every raw row and column unchanged, replacing earlier content; return it read back."""
     raw.write.mode("overwrite").parquet(path)
     return raw.sparkSession.read.parquet(path)
 
 
-def write_fact_table(fct: DataFrame, path: str, observation: Observation | None = None) -> DataFrame:
+def write_fact_table(fct: DataFrame, path: str) -> DataFrame:
     """Replace the fact table with `fct`, one folder per month; return it read back.
 
     The overwrite is static, whatever the session's default, so months absent
-    from the new input disappear. With `observation`, the number of rows written
-    is gathered as `rows` during the write.
+    from the new input disappear.
     """
-    ranged = fct.select(*FACT_COLUMNS).hint("rebalance", "invoice_month")
-    if observation is not None:
-        ranged = ranged.observe(observation, F.count(F.lit(1)).alias("rows"))
     (
-        ranged
+        fct.select(*FACT_COLUMNS)
+        .hint("rebalance", "invoice_month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("invoice_month")
@@ -69,15 +61,19 @@ def scan_fact(spark: SparkSession, path: str, months: tuple | list | None = None
     return fct
 
 
+def stored_rows(spark: SparkSession, path: str) -> int:
+    """Rows of a stored Parquet table, read from the file footers rather than the data."""
+    return spark.read.parquet(path).count()
+
+
 def write_quarantine(rejected: DataFrame, path: str) -> DataFrame:
     """Store rejected lines and log how many broke each rule; return the table read back."""
-    obs = Observation("rejections")
-    observed = rejected.observe(
-        obs, *[F.count_if(F.col("reason") == r).alias(r) for r in REJECT_REASONS]
-    )
-    observed.write.mode("overwrite").parquet(path)
-    log.info("rejected lines by reason: %s", obs.get)
-    return rejected.sparkSession.read.parquet(path)
+    rejected.write.mode("overwrite").parquet(path)
+    stored = rejected.sparkSession.read.parquet(path)
+    counts = {r["reason"]: r["lines"] for r in stored.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
+              .collect()}
+    log.info("rejected lines by reason: %s", {r: counts.get(r, 0) for r in REJECT_REASONS})
+    return stored
 
 
 def preview(relation: DataFrame, n: int = 5) -> DataFrame:
