@@ -20,7 +20,10 @@ def sf_dir(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir(data_root) -> str:
-    return f"{data_root}/odd"
+    folder = f"{data_root}/odd"
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables next to the scale-factor folders")
+    return folder
 
 
 @pytest.fixture(scope="session")
