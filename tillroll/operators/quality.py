@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import as_double, money_sum, safe_ratio
-from tillroll.operators.cleaning import clean_parsed, fact_columns, is_cancellation, parse_lines
+from tillroll.operators.cleaning import clean_parsed, is_cancellation, parse_lines
 from tillroll.operators.customers import customer_lifetime_value
 from tillroll.operators.orders import order_revenue
 from tillroll.operators.products import product_totals
@@ -137,7 +137,3 @@ def revenue_reconciliation(fct: DataFrame, tolerance: float = 1e-9) -> DataFrame
     return wide.select(*[as_double(n).alias(n) for n in names], F.coalesce(agree, F.lit(True)).alias("agree"))
 
 
-__all__ = [
-    "anonymous_revenue", "cancellation_summary", "duplicate_lines", "fact_columns",
-    "invoices_spanning_groups", "late_lines", "revenue_reconciliation",
-]

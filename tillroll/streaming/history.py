@@ -15,7 +15,7 @@ from tillroll.functions.money import as_double, money_sum
 from tillroll.operators.cleaning import clean_transactions, parse_lines
 from tillroll.schema import FACT_COLUMNS
 from tillroll.sources.warehouse import table_exists
-from tillroll.streaming.feed import FEED_FACT_COLUMNS, LINE_KEY, current_versions, deliveries
+from tillroll.streaming.feed import LINE_KEY, current_versions, deliveries
 
 RAW_VALUES = ("InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID",
               "Country")
@@ -127,5 +127,3 @@ def combined_fact_table(retail_raw: DataFrame, workbook_raw: DataFrame, arrivals
     )
 
 
-__all__ = ["FEED_FACT_COLUMNS", "combined_fact_table", "feed_quality_daily", "merge_arrivals",
-           "monthly_revenue_as_of_close", "store_export_fact"]
