@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import as_double, money_sum, safe_ratio
@@ -62,18 +62,21 @@ def approx_clv_median(fct: DataFrame, accuracy: int = 10000) -> DataFrame:
 def cohort_retention(fct: DataFrame) -> DataFrame:
     """Customers grouped by first purchase month, counted in each later month they buy."""
     active = customer_months(fct)
-    cohorts = active.groupBy("customer_id").agg(F.min("invoice_month").alias("cohort_month"))
-    tagged = active.join(cohorts, "customer_id")
-    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    counts = tagged.groupBy("cohort_month", "invoice_month").agg(
-        F.count(F.lit(1)).alias("active_customers")
+    first = F.min("invoice_month").over(Window.partitionBy("customer_id"))
+    counts = (
+        active.withColumn("cohort_month", first)
+        .groupBy("cohort_month", "invoice_month")
+        .agg(F.count(F.lit(1)).alias("active_customers"))
     )
-    return counts.join(sizes, "cohort_month").select(
+    # Every customer buys in their cohort month, so the month-0 count is the cohort size.
+    size = F.max(F.when(F.col("invoice_month") == F.col("cohort_month"), F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month"))
+    return counts.select(
         "cohort_month",
         F.months_between("invoice_month", "cohort_month").cast("int").alias("months_since"),
         "active_customers",
-        "cohort_size",
-        safe_ratio(F.col("active_customers"), F.col("cohort_size")).alias("share"),
+        size.alias("cohort_size"),
+        safe_ratio(F.col("active_customers"), size).alias("share"),
     )
 
 

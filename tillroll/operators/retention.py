@@ -68,12 +68,15 @@ def retained_customers(fct: DataFrame) -> DataFrame:
 
 def _retention_rows(fct: DataFrame) -> DataFrame:
     activity = monthly_activity(fct)
-    # One row per month with sales: small, and bounded by the calendar span.
-    previous = F.broadcast(activity.select(
-        F.col("invoice_month").alias("__prev_month"),
-        F.col("active_customers").alias("customers_previous"),
-    ))
-    joined = activity.join(previous, previous_calendar_month(activity["invoice_month"]) == F.col("__prev_month"))
+    # One row per month with sales, bounded by the calendar span: the previous
+    # row of this small table is the previous month with sales.
+    by_month = Window.orderBy("invoice_month")
+    stepped = activity.select(
+        "*",
+        F.lag("invoice_month").over(by_month).alias("__prev_month"),
+        F.lag("active_customers").over(by_month).alias("customers_previous"),
+    )
+    joined = stepped.filter(F.col("__prev_month") == previous_calendar_month(F.col("invoice_month")))
     return joined.select(
         "invoice_month", "customers_previous", "customers_retained",
         safe_ratio(F.col("customers_retained"), F.col("customers_previous")).alias("retention_rate"),

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import as_double, money_sum
+from tillroll.session import cut_lineage
 
 FEATURES = ("active", "active_1", "active_2", "recency", "frequency", "log_monetary", "log_month_revenue",
             "month_invoices", "tenure")
@@ -70,7 +71,8 @@ def next_month_buyer_scores(fct: DataFrame, history_end: dt.date) -> DataFrame:
     Only lines up to `history_end` are read. Every customer with lines by then
     gets a score in [0, 1].
     """
-    features = customer_month_features(fct, history_end)
+    # Read by training and by scoring: materialise the features once.
+    features = cut_lineage(customer_month_features(fct, history_end))
     last = F.last_day(F.lit(history_end))
     training = features.filter((F.col("invoice_month") < last) & F.col("label").isNotNull())
     model = Pipeline(stages=[
