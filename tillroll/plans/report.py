@@ -18,6 +18,7 @@ from tillroll.operators.orders import aov_by_invoice
 from tillroll.operators.products import top_product_revenue, top_products_labeled
 from tillroll.operators.retention import latest_retention, retention_series
 from tillroll.operators.revenue import mrr_monthly, revenue_by_country
+from tillroll.session import cut_lineage
 
 KPI_COLUMNS = ("current_mrr", "latest_retention", "aov", "median_clv", "top_product_revenue")
 SECTIONS = ("mrr", "retention", "top_products", "country", "kpi")
@@ -67,9 +68,12 @@ def _section(name: str, frame: DataFrame, key, value) -> DataFrame:
 
 
 def report_sections(fct: DataFrame, lines: DataFrame, mode: str | None, top_n: int) -> dict[str, DataFrame]:
+    # The retention series (one row per month) feeds a section and a KPI: compute it once.
+    series = cut_lineage(retention_series(fct, mode))
+    latest = series.agg(F.max_by("retention_rate", "invoice_month").alias("latest_retention"))
     snapshot = _pivot_one_row([
         ("current_mrr", current_mrr(lines)),
-        ("latest_retention", latest_retention(fct, mode)),
+        ("latest_retention", latest),
         ("aov", aov_by_invoice(lines)),
         ("median_clv", clv_median(lines)),
         ("top_product_revenue", top_product_revenue(lines)),
@@ -80,7 +84,7 @@ def report_sections(fct: DataFrame, lines: DataFrame, mode: str | None, top_n: i
     month_key = F.date_format("invoice_month", "yyyy-MM-dd")
     return {
         "mrr": _section("mrr", mrr_monthly(lines), month_key, F.col("mrr")),
-        "retention": _section("retention", retention_series(fct, mode), month_key, F.col("retention_rate")),
+        "retention": _section("retention", series, month_key, F.col("retention_rate")),
         "top_products": _section("top_products", top_products_labeled(lines, top_n), F.col("label"),
                                  F.col("total_revenue")),
         "country": _section("country", revenue_by_country(lines), F.col("country"), F.col("revenue")),
