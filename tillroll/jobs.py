@@ -19,13 +19,14 @@ from tillroll.operators.filters import SAMPLE_FILTER, ReportFilter
 from tillroll.plans import report
 from tillroll.session import run_dir
 from tillroll.sources.columns import check_required_columns as _check_columns
-from tillroll.sources.tables import RETAIL_LINES, WORKBOOK_LINES, read_table
+from tillroll.sources.tables import RETAIL_LINES, WORKBOOK_LINES, read_table, spread_input
 
 RFM_REFERENCE_DATE = dt.date(2023, 12, 10)
 
 
 def retail_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, RETAIL_LINES)
+    """Raw export lines, spread over the cluster's cores when the files are coarse."""
+    return spread_input(read_table(spark, folder, RETAIL_LINES))
 
 
 def retail_fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +53,7 @@ def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_workbook_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_transactions(read_table(spark, folder, WORKBOOK_LINES))
+    return cleaning.clean_transactions(spread_input(read_table(spark, folder, WORKBOOK_LINES)))
 
 
 def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -373,7 +374,7 @@ LATE_BOUND_DAYS = 7
 def _arrivals(spark: SparkSession, folder: str) -> DataFrame:
     from tillroll.sources.tables import LINE_ARRIVALS
 
-    return read_table(spark, folder, LINE_ARRIVALS)
+    return spread_input(read_table(spark, folder, LINE_ARRIVALS))
 
 
 def _run_feed(spark: SparkSession, folder: str, rollups: tuple[str, ...] = ()):
