@@ -43,7 +43,7 @@ PACKED = T.StructType([*PIECES, T.StructField("sequence_id", T.LongType()), T.St
 # Letters that lower-case to one letter each, then ASCII punctuation but the apostrophe.
 _WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 _CACHED_CHARS = 64
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 800_000
 
 
 class WordIds(dict):
@@ -81,11 +81,15 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = 40
     ship_library()
     vocabulary = Path(tokenizer_file).read_text(encoding="utf-8")
     end = np.array([end_id], "<u4").tobytes()
+    # A Python worker keeps a broadcast value between its tasks, so later tasks know the words of earlier ones.
+    memory = docs.sparkSession.sparkContext.broadcast({})
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
-        words = WordIds(Tokenizer.from_str(vocabulary))
+        if "words" not in memory.value:
+            memory.value["words"] = WordIds(Tokenizer.from_str(vocabulary))
+        words = memory.value["words"]
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
