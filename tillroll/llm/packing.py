@@ -43,7 +43,7 @@ PACKED = T.StructType([*PIECES, T.StructField("sequence_id", T.LongType()), T.St
 # Letters that lower-case to one letter each, then ASCII punctuation but the apostrophe.
 _WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 _CACHED_CHARS = 64
-_CACHED_WORDS = 800_000
+_CACHED_WORDS = 1_000_000
 
 
 class WordIds(dict):
@@ -65,10 +65,7 @@ class WordIds(dict):
             ids = self[lower]
         else:
             ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(chunk) <= _CACHED_CHARS:
-            if len(self) > _CACHED_WORDS:
-                self.clear()
-                self[""] = b""
+        if len(chunk) <= _CACHED_CHARS and len(self) < _CACHED_WORDS:
             self[chunk] = ids
         return ids
 
