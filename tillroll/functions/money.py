@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY_TYPE = "decimal(18,4)"
+MONEY_TYPE = "decimal(28,4)"
 
 
 def _c(col: Column | str) -> Column:

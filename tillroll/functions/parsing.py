@@ -28,8 +28,6 @@ DECIMAL_NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 # rules out the parser's other forms (NaN, Infinity, hex, d/f suffixes).
 DECIMAL_NUMBER_CHARS = "0123456789+-.eE"
 
-INT_MAX = 2147483647
-
 
 def parse_timestamp(col: Column, dtype: T.DataType) -> Column:
     """Invoice time without zone, from text in an accepted format or from a typed value.
@@ -74,8 +72,3 @@ def decimal_value(text: Column, value: Column) -> Column:
         return finite(value)
     is_decimal = F.translate(text, DECIMAL_NUMBER_CHARS, "") == F.lit("")
     return F.when(is_decimal & (F.abs(value) < F.lit(float("inf"))), value)
-
-
-def fits_int(x: Column) -> Column:
-    """True when a double, as stored in an INT column, does not overflow."""
-    return F.abs(x) <= F.lit(INT_MAX)

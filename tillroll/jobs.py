@@ -19,14 +19,14 @@ from tillroll.operators.filters import SAMPLE_FILTER, ReportFilter
 from tillroll.plans import report
 from tillroll.session import run_dir
 from tillroll.sources.columns import check_required_columns as _check_columns
-from tillroll.sources.tables import RETAIL_LINES, WORKBOOK_LINES, read_table, spread_input
+from tillroll.sources.tables import RETAIL_LINES, WORKBOOK_LINES, read_table
 
 RFM_REFERENCE_DATE = dt.date(2023, 12, 10)
 
 
 def retail_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Raw export lines, spread over the cluster's cores when the files are coarse."""
-    return spread_input(read_table(spark, folder, RETAIL_LINES))
+    return read_table(spark, folder, RETAIL_LINES)
 
 
 def retail_fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +53,7 @@ def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_workbook_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_transactions(spread_input(read_table(spark, folder, WORKBOOK_LINES)))
+    return cleaning.clean_transactions(read_table(spark, folder, WORKBOOK_LINES))
 
 
 def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -295,10 +295,13 @@ def scan_fact(spark: SparkSession, folder: str) -> DataFrame:
     return _scan(spark, path)
 
 
-def build_warehouse(spark: SparkSession, folder: str, skip_if_exists: bool = False) -> DataFrame:
+def build_warehouse(
+    spark: SparkSession, folder: str, skip_if_exists: bool = False, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load the export into `warehouse_dir` (a new folder if not given) and return the fact table."""
     from tillroll.plans.warehouse_job import build_warehouse as _build
 
-    return _build(retail_raw(spark, folder), run_dir(spark, "warehouse"), skip_if_exists).fact
+    return _build(retail_raw(spark, folder), warehouse_dir or run_dir(spark, "warehouse"), skip_if_exists).fact
 
 
 def register_metric_views(spark: SparkSession, folder: str, mode: str = retention.CALENDAR) -> DataFrame:
@@ -374,7 +377,7 @@ LATE_BOUND_DAYS = 7
 def _arrivals(spark: SparkSession, folder: str) -> DataFrame:
     from tillroll.sources.tables import LINE_ARRIVALS
 
-    return spread_input(read_table(spark, folder, LINE_ARRIVALS))
+    return read_table(spark, folder, LINE_ARRIVALS)
 
 
 def _run_feed(spark: SparkSession, folder: str, rollups: tuple[str, ...] = ()):
@@ -411,10 +414,13 @@ def stream_daily_revenue_late_cut(spark: SparkSession, folder: str, bound_days:
     return daily_revenue(spark.read.parquet(versions))
 
 
-def merge_arrivals_into_fact(spark: SparkSession, folder: str, cutoff: dt.datetime = FEED_CUTOFF) -> DataFrame:
+def merge_arrivals_into_fact(
+    spark: SparkSession, folder: str, cutoff: dt.datetime = FEED_CUTOFF, fact_path: str | None = None
+) -> DataFrame:
+    """Merge the feed into the fact table at `fact_path`, which is built from the export where there is none yet."""
     from tillroll.streaming.history import merge_arrivals, store_export_fact
 
-    path = f"{run_dir(spark, 'merge')}/fct_transactions"
+    path = fact_path or f"{run_dir(spark, 'merge')}/fct_transactions"
     store_export_fact(retail_raw(spark, folder), path)
     return merge_arrivals(path, _arrivals(spark, folder), cutoff)
 

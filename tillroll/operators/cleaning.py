@@ -14,11 +14,9 @@ from pyspark.sql import types as T
 
 from tillroll.functions.parsing import (
     DECIMAL_NUMBER_PATTERN,
-    INT_MAX,
     ISO_DATETIME_PATTERN,
     MONTH_FIRST_DATETIME_PATTERN,
     decimal_value,
-    fits_int,
     number_text,
     parse_timestamp,
 )
@@ -98,9 +96,9 @@ def parse_lines(raw: DataFrame, missing_text: str | None = None) -> DataFrame:
 
     quantity, customer = number("Quantity"), number("CustomerID")
     checked = F.struct(
-        F.when(fits_int(F.bround(quantity, 0)), quantity).alias("_quantity"),
+        quantity.alias("_quantity"),
         number("UnitPrice").alias("_unit_price"),
-        F.when(F.abs(customer) < F.lit(INT_MAX + 1.0), customer).alias("_customer_id"),
+        customer.alias("_customer_id"),
     )
     # Step 2, a generator: the checked numbers become columns that later filters
     # and projections refer to, so no parse step is inlined and repeated there.
@@ -133,6 +131,8 @@ def clean_parsed(parsed: DataFrame, *extra: str | Column) -> DataFrame:
 def clean_transactions(raw: DataFrame, missing_text: str | None = None) -> DataFrame:
     """Typed, valid fact rows: line revenue from the unrounded quantity, month-end month.
 
+    A quantity or customer number beyond a 32-bit integer fails the job with an
+    overflow error, since dropping the line would lower every metric unnoticed.
     Repeated lines are kept; lineage columns such as `source_file` are dropped.
     Works on text exports and on typed spreadsheet reads alike.
     """
@@ -142,8 +142,7 @@ def clean_transactions(raw: DataFrame, missing_text: str | None = None) -> DataF
 def rejected_lines(raw: DataFrame) -> DataFrame:
     """Every raw line cleaning drops, with all raw columns unchanged and the first broken rule."""
     parsed = parse_lines(raw)
-    raw_cols = [c for c in parsed.columns if not c.startswith("_")]
-    return parsed.filter(F.col("_reason").isNotNull()).select(*raw_cols, F.col("_reason").alias("reason"))
+    return parsed.filter(F.col("_reason").isNotNull()).select(*[F.col(f"`{c}`") for c in raw.columns], F.col("_reason").alias("reason"))
 
 
 def rejection_counts(rejected: DataFrame) -> DataFrame:
@@ -208,8 +207,8 @@ WITH t AS (
     FROM {source} src
 ), p AS (
     SELECT * EXCLUDE (_q, _c),
-        CASE WHEN abs(round_even(_q, 0)) <= {INT_MAX} THEN _q END AS _quantity,
-        CASE WHEN abs(_c) < {INT_MAX + 1} THEN _c END AS _customer_id
+        _q AS _quantity,
+        _c AS _customer_id
     FROM t
 )
 SELECT *,

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 RETAIL_LINES = "retail_lines"
 WORKBOOK_LINES = "workbook_lines"
@@ -18,18 +17,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read `<folder>/<name>.parquet`; Spark prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(folder, name))
-
-
-def spread_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    Parquet splits only at row-group boundaries, so a small table in a few large
-    row groups is read by a few tasks, and the CPU-heavy parsing that follows
-    would use only those. Rows are then hash-partitioned on all their columns
-    (deterministic, so a retried task gets the same rows). Inputs that already
-    yield enough splits, as large tables do, are returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))

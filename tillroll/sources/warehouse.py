@@ -30,6 +30,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a write to `path` was committed: a stopped write leaves files, but no marker."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def write_raw_table(raw: DataFrame, path: str) -> DataFrame:
     """Store every raw row and column unchanged, replacing earlier content; return it read back."""
     raw.write.mode("overwrite").parquet(path)

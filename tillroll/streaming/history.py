@@ -38,20 +38,24 @@ def merge_arrivals(fact_path: str, arrivals: DataFrame, cutoff: dt.datetime) ->
     spark = arrivals.sparkSession
     versions = current_versions(deliveries(arrivals.filter(F.col("arrived_at") < F.lit(cutoff))))
     keys = versions.select(*LINE_KEY)
-    existing = spark.read.parquet(fact_path).select(*MERGED_COLUMNS)
+    existing = read_merged(spark, fact_path)
     old_months = existing.join(keys, list(LINE_KEY), "left_semi").select("invoice_month")
     winners = versions.filter("passes").select(*MERGED_COLUMNS)
     # Calendar months only: a short list, used for static partition pruning.
     months = [r[0] for r in old_months.union(winners.select("invoice_month")).distinct().collect()]
     scoped = existing.filter(F.col("invoice_month").isin(months))
     merged = scoped.join(keys, list(LINE_KEY), "left_anti").unionByName(winners).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # A month that lost its only lines gets a row without a key, so that the overwrite reaches it.
+    emptied = spark.createDataFrame([(m,) for m in months], "invoice_month date").join(
+        merged.select("invoice_month").distinct(), "invoice_month", "left_anti"
+    )
+    (merged.unionByName(emptied, allowMissingColumns=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("invoice_month").parquet(fact_path))
     return read_merged(spark, fact_path)
 
 
 def read_merged(spark, fact_path: str) -> DataFrame:
-    return spark.read.parquet(fact_path).select(*MERGED_COLUMNS)
+    return spark.read.parquet(fact_path).filter("invoice_no IS NOT NULL").select(*MERGED_COLUMNS)
 
 
 def store_export_fact(raw: DataFrame, fact_path: str, replace: bool = False) -> None:
