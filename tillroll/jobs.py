@@ -214,6 +214,12 @@ def customer_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.customer_monthly_revenue(retail_fact(spark, folder))
 
 
+def mrr_movements(spark: SparkSession, folder: str) -> DataFrame:
+    from tillroll.operators.movements import mrr_movements as _movements
+
+    return _movements(retail_fact(spark, folder))
+
+
 def product_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.product_monthly_revenue(retail_fact(spark, folder))
 
