@@ -15,7 +15,7 @@ from tillroll.plans.views import view_row_counts
 from tillroll.plans.warehouse_job import build_warehouse
 from tillroll.sources.warehouse import scan_fact, write_fact_table, write_raw_table
 from tillroll.streaming import feed_sql
-from tillroll.streaming.history import merge_arrivals, read_merged, store_export_fact
+from tillroll.streaming.history import merge_arrivals, merged_table, store_export_fact
 
 
 def rows(df):
@@ -78,10 +78,10 @@ def test_merge_rerun_is_idempotent_and_later_cutoff_catches_up(spark, sf_dir):
     early = dt.datetime(2022, 6, 1)
     first = rows(merge_arrivals(path, arrivals, early))
     assert rows(merge_arrivals(path, arrivals, early)) == first
-    merged = merge_arrivals(path, arrivals, dt.datetime(2023, 6, 1))
+    merged = merge_arrivals(path, arrivals, dt.datetime(2023, 6, 1), since=early)
     assert_same(merged, duck_for(sf_dir), feed_sql.MERGED_FACT_AS_OF_CUTOFF_SQL)
     export = rows(clean_transactions(raw))
-    stored_export = rows(read_merged(spark, path).filter("line_no IS NULL").drop("line_no"))
+    stored_export = rows(merged_table(spark, path).read().filter("line_no IS NULL").drop("line_no"))
     assert stored_export == export
 
 

@@ -28,7 +28,9 @@ def register_metric_views(fct: DataFrame, retention_mode: str | None = retention
     """Create or replace session views of the nine metrics over `fct`.
 
     Views hold plans, not data: querying one reads the fact table it was
-    defined on. `customer_retention_monthly` follows `retention_mode`.
+    defined on, and registering them runs no job. A load in the same session
+    refreshes them; after a load elsewhere call `refresh_relations`.
+    `customer_retention_monthly` follows `retention_mode`.
     """
     for name, metric in METRIC_VIEWS.items():
         if name == "customer_retention_monthly":
@@ -39,6 +41,22 @@ def register_metric_views(fct: DataFrame, retention_mode: str | None = retention
     return list(METRIC_VIEWS)
 
 
+def refresh_relations(spark: SparkSession) -> None:
+    """Let the registered tables and views see the files that their tables consist of now."""
+    registered = {t.name for t in spark.catalog.listTables()}
+    for name in (*STORED_TABLES, *METRIC_VIEWS):
+        if name in registered:
+            spark.catalog.refreshTable(name)
+
+
+def monthly_report(spark: SparkSession) -> DataFrame:
+    """Revenue, active customers and average order value of each month, from the registered views."""
+    monthly = spark.table("mrr_monthly")
+    for view in ("customer_monthly_active", "aov_monthly"):
+        monthly = monthly.join(spark.table(view), "invoice_month", "left")
+    return monthly.select("invoice_month", "mrr", "active_customers", "aov")
+
+
 def view_row_counts(spark: SparkSession) -> DataFrame:
     """(view_name, row_count) of each metric view, queried through SQL by its name."""
     out = None

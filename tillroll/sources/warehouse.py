@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,15 +20,6 @@ from tillroll.schema import FACT_COLUMNS, FACT_SCHEMA
 log = logging.getLogger(__name__)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a readable Parquet table is stored at `path`."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a write to `path` was committed: a stopped write leaves files, but no marker."""
     marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
@@ -72,6 +62,18 @@ def stored_rows(spark: SparkSession, path: str) -> int:
     return spark.read.parquet(path).count()
 
 
+def fact_month_sizes(spark: SparkSession, path: str) -> DataFrame:
+    """Lines, distinct invoices and bytes on disk of each stored month, to spot months that need more files."""
+    stored = spark.read.schema(FACT_SCHEMA).parquet(path)
+    # A file holds lines of one month only, so its size counts once there.
+    files = (stored.select("invoice_month", F.col("_metadata.file_path").alias("file"),
+                           F.col("_metadata.file_size").alias("size"))
+             .groupBy("invoice_month", "file").agg(F.count(F.lit(1)).alias("lines"), F.max("size").alias("size"))
+             .groupBy("invoice_month").agg(F.sum("lines").alias("lines"), F.sum("size").alias("bytes")))
+    invoices = stored.groupBy("invoice_month").agg(F.count_distinct("invoice_no").alias("invoices"))
+    return files.join(invoices, "invoice_month").select("invoice_month", "lines", "invoices", "bytes")
+
+
 def write_quarantine(rejected: DataFrame, path: str) -> DataFrame:
     """Store rejected lines and log how many broke each rule; return the table read back."""
     rejected.write.mode("overwrite").parquet(path)

@@ -8,18 +8,22 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.functions.money import as_double, money_sum
-from tillroll.operators.cleaning import clean_transactions, parse_lines
-from tillroll.schema import FACT_COLUMNS
-from tillroll.sources.warehouse import table_exists
+from tillroll.operators.cleaning import clean_parsed, clean_transactions, parse_lines
+from tillroll.schema import FACT_COLUMNS, FACT_SCHEMA
+from tillroll.session import cut_lineage
+from tillroll.sources.month_table import MonthTable
 from tillroll.streaming.feed import LINE_KEY, current_versions, deliveries
 
 RAW_VALUES = ("InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID",
               "Country")
 MERGED_COLUMNS = ("invoice_no", "line_no", *FACT_COLUMNS[1:])
+MERGED_SCHEMA = T.StructType([FACT_SCHEMA.fields[0], T.StructField("line_no", T.IntegerType()), *FACT_SCHEMA.fields[1:]])
+FILE_FACT_SCHEMA = T.StructType([*FACT_SCHEMA.fields, T.StructField("source_file", T.StringType())])
 
 
 def export_fact_with_line_no(raw: DataFrame) -> DataFrame:
@@ -27,41 +31,49 @@ def export_fact_with_line_no(raw: DataFrame) -> DataFrame:
     return clean_transactions(raw).withColumn("line_no", F.lit(None).cast("int")).select(*MERGED_COLUMNS)
 
 
-def merge_arrivals(fact_path: str, arrivals: DataFrame, cutoff: dt.datetime) -> DataFrame:
+def merge_arrivals(fact_path: str, arrivals: DataFrame, cutoff: dt.datetime,
+                   since: dt.datetime | None = None) -> DataFrame:
     """Upsert feed lines delivered before `cutoff` into the fact table stored at `fact_path`.
 
     The current version of each line among those deliveries replaces any earlier
     row of that line, or removes it when the version fails cleaning; export
     lines (no line number) are never touched. Only months holding such lines are
-    rewritten. Running again with the same cutoff leaves the table unchanged.
+    written again. Running again with the same cutoff leaves the table unchanged.
+    A daily run passes the cutoff of the run before as `since`, and then reads
+    only the deliveries between the two: a later delivery always has a newer version.
     """
-    spark = arrivals.sparkSession
-    versions = current_versions(deliveries(arrivals.filter(F.col("arrived_at") < F.lit(cutoff))))
-    keys = versions.select(*LINE_KEY)
-    existing = read_merged(spark, fact_path)
-    old_months = existing.join(keys, list(LINE_KEY), "left_semi").select("invoice_month")
-    winners = versions.filter("passes").select(*MERGED_COLUMNS)
-    # Calendar months only: a short list, used for static partition pruning.
-    months = [r[0] for r in old_months.union(winners.select("invoice_month")).distinct().collect()]
-    scoped = existing.filter(F.col("invoice_month").isin(months))
-    merged = scoped.join(keys, list(LINE_KEY), "left_anti").unionByName(winners).checkpoint()
-    # A month that lost its only lines gets a row without a key, so that the overwrite reaches it.
-    emptied = spark.createDataFrame([(m,) for m in months], "invoice_month date").join(
-        merged.select("invoice_month").distinct(), "invoice_month", "left_anti"
-    )
-    (merged.unionByName(emptied, allowMissingColumns=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("invoice_month").parquet(fact_path))
-    return read_merged(spark, fact_path)
+    table = merged_table(arrivals.sparkSession, fact_path)
+    new = F.col("arrived_at") < F.lit(cutoff)
+    if since is not None:
+        new = new & (F.col("arrived_at") >= F.lit(since))
+    versions = cut_lineage(current_versions(deliveries(arrivals.filter(new))))
+    table.replace_rows(versions.filter("passes").select(*MERGED_COLUMNS), versions.select(*LINE_KEY))
+    return table.read()
 
 
-def read_merged(spark, fact_path: str) -> DataFrame:
-    return spark.read.parquet(fact_path).filter("invoice_no IS NOT NULL").select(*MERGED_COLUMNS)
+def merged_table(spark: SparkSession, fact_path: str) -> MonthTable:
+    """Export and feed lines in one table; only feed lines have a `line_no`."""
+    return MonthTable(spark, fact_path, MERGED_SCHEMA)
 
 
 def store_export_fact(raw: DataFrame, fact_path: str, replace: bool = False) -> None:
     """Store the export's clean lines in the merged layout unless a table is already there."""
-    if replace or not table_exists(raw.sparkSession, fact_path):
-        (export_fact_with_line_no(raw).write.mode("overwrite").partitionBy("invoice_month").parquet(fact_path))
+    table = merged_table(raw.sparkSession, fact_path)
+    if replace or not table.exists():
+        table.replace_all(export_fact_with_line_no(raw))
+
+
+def load_export_files(raw: DataFrame, fact_path: str) -> DataFrame:
+    """Load whole export files into the fact table at `fact_path`, which keeps each line's `source_file`.
+
+    A file that was loaded before is replaced, also when none of its lines pass
+    cleaning now; files that are not in `raw` keep their lines. Only months that
+    lose or gain lines are written again, and loading a file twice changes nothing.
+    """
+    table = MonthTable(raw.sparkSession, fact_path, FILE_FACT_SCHEMA)
+    lines = cut_lineage(clean_parsed(parse_lines(raw), "source_file"))
+    table.replace_rows(lines, raw.select("source_file").distinct())
+    return table.read()
 
 
 def monthly_revenue_as_of_close(arrivals: DataFrame) -> DataFrame:

@@ -8,22 +8,19 @@ merges the batch's newest line versions into a versions table with
   passes cleaning or not, partitioned by `invoice_month`. Keeping failing
   versions (and their `seq`) means an older redelivery arriving late can never
   resurrect a line; readers take `passes = true` rows as the fact table.
-* A batch rewrites only the months its lines live in (before and after the
-  change): it finds them with a scan of the key and month columns, reads just
-  those partitions, and replaces them with a dynamic partition overwrite. The
-  rewritten rows are checkpointed first, so the write never reads the files it
-  replaces.
-* A month emptied by a change (a corrected date moving its only line) keeps a
-  marker row without a key, so the overwrite clears it.
-* Rollups (monthly revenue, monthly active customers) are recomputed for the
-  touched months from the pruned partitions and written the same way; each
-  batch's changed rollup rows are also kept under `updates/batch_id=N`.
-
-Replaying a batch after a failure repeats the same merge and gives the same
-tables: versions are compared by `seq`, so merges are idempotent. The stream's
-checkpoint records which files were consumed, so a restart neither loses nor
-repeats a delivery, and the result does not depend on how the feed is cut into
-batches.
+* A batch writes only the months its lines live in, before and after the
+  change. It finds them with a scan of the key, `seq` and month columns.
+* Rollups (monthly revenue, monthly active customers) are computed again for
+  those months; each batch's changed rollup rows are also kept under
+  `<rollup>_updates/batch_id=N`.
+* The new months become visible only when they are complete, the versions last
+  (see `tillroll.sources.month_table`). A batch that stopped before that finds
+  the state it started from.
+
+Replaying a batch gives the same tables: versions are compared by `seq`, so
+merges are idempotent. The stream's checkpoint records which files were
+consumed, so a restart neither loses nor repeats a delivery, and the result does
+not depend on how the feed is cut into batches.
 """
 
 from __future__ import annotations
@@ -36,7 +33,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.money import as_double, money_sum
-from tillroll.sources.warehouse import table_exists
+from tillroll.session import cut_lineage
+from tillroll.sources.month_table import MonthTable
 from tillroll.streaming.feed import FEED_FACT_COLUMNS, LINE_KEY, current_versions, deliveries
 
 VERSIONS_SCHEMA = T.StructType([
@@ -57,6 +55,17 @@ VERSIONS_SCHEMA = T.StructType([
 ])
 
 
+MONTHLY_REVENUE_SCHEMA = T.StructType([
+    T.StructField("invoice_month", T.DateType()),
+    T.StructField("mrr", T.DoubleType()),
+    T.StructField("lines", T.LongType()),
+])
+MONTHLY_ACTIVE_SCHEMA = T.StructType([
+    T.StructField("invoice_month", T.DateType()),
+    T.StructField("active_customers", T.LongType()),
+])
+
+
 def monthly_revenue_rollup(lines: DataFrame) -> DataFrame:
     """Revenue and line count per month of passing lines."""
     return lines.groupBy("invoice_month").agg(
@@ -68,30 +77,15 @@ def monthly_active_rollup(lines: DataFrame) -> DataFrame:
     return lines.groupBy("invoice_month").agg(F.count_distinct("customer_id").alias("active_customers"))
 
 
-ROLLUPS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "monthly_revenue": monthly_revenue_rollup,
-    "monthly_active": monthly_active_rollup,
+ROLLUPS: dict[str, tuple[Callable[[DataFrame], DataFrame], T.StructType]] = {
+    "monthly_revenue": (monthly_revenue_rollup, MONTHLY_REVENUE_SCHEMA),
+    "monthly_active": (monthly_active_rollup, MONTHLY_ACTIVE_SCHEMA),
 }
 
 
-def read_versions(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(VERSIONS_SCHEMA).parquet(path)
-
-
 def current_lines(spark: SparkSession, path: str) -> DataFrame:
     """The fact rows kept current by the feed: passing current versions, one per line."""
-    return read_versions(spark, path).filter("passes").select(*FEED_FACT_COLUMNS)
-
-
-def _write_months(frame: DataFrame, path: str) -> None:
-    (frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("invoice_month").parquet(path))
-
-
-def _month_filter(months: list) -> F.Column:
-    known = [m for m in months if m is not None]
-    cond = F.col("invoice_month").isin(known) if known else F.lit(False)
-    return cond | F.col("invoice_month").isNull() if None in months else cond
+    return MonthTable(spark, path, VERSIONS_SCHEMA).read().filter("passes").select(*FEED_FACT_COLUMNS)
 
 
 @dataclass
@@ -106,61 +100,32 @@ class FeedUpsert:
     def versions_path(self) -> str:
         return f"{self.target_dir}/versions"
 
-    def rollup_path(self, name: str) -> str:
-        return f"{self.target_dir}/{name}"
+    def rollup_table(self, spark: SparkSession, name: str) -> MonthTable:
+        return MonthTable(spark, f"{self.target_dir}/{name}", ROLLUPS[name][1])
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        latest = current_versions(deliveries(batch)).select(*VERSIONS_SCHEMA.fieldNames())
-        path = self.versions_path
-        if table_exists(spark, path):
-            existing = read_versions(spark, path)
-            keys = latest.select(*LINE_KEY)
-            old_months = existing.select(*LINE_KEY, "invoice_month").join(keys, list(LINE_KEY), "left_semi")
-            touched = old_months.select("invoice_month").union(latest.select("invoice_month")).distinct()
-        else:
-            existing = None
-            touched = latest.select("invoice_month").distinct()
-        # Calendar months only: a short list, used for static partition pruning.
-        months = [r[0] for r in touched.collect()]
-        if existing is None:
-            merged = latest
-        else:
-            scoped = existing.filter(_month_filter(months))
-            keys = latest.select(*LINE_KEY)
-            old = scoped.join(keys, list(LINE_KEY), "left_semi")
-            winners = current_versions(old.unionByName(latest)).select(*VERSIONS_SCHEMA.fieldNames())
-            untouched = scoped.join(keys, list(LINE_KEY), "left_anti")
-            merged = untouched.unionByName(winners)
-        merged = merged.checkpoint()
-        present = {r[0] for r in merged.select("invoice_month").distinct().collect()}
-        emptied = [m for m in months if m not in present]
-        if emptied:
-            markers = spark.createDataFrame([(m,) for m in emptied], "invoice_month date")
-            for f in VERSIONS_SCHEMA.fields:
-                if f.name != "invoice_month":
-                    markers = markers.withColumn(f.name, F.lit(None).cast(f.dataType))
-            merged = merged.unionByName(markers.select(*VERSIONS_SCHEMA.fieldNames()))
-        _write_months(merged, path)
-        self._refresh_rollups(spark, months, batch_id)
+        versions = MonthTable(spark, self.versions_path, VERSIONS_SCHEMA)
+        latest = current_versions(deliveries(batch))
+        known = versions.read().select(*LINE_KEY, F.col("seq").alias("known_seq"))
+        news = cut_lineage(latest.join(known, list(LINE_KEY), "left")
+                           .filter("known_seq IS NULL OR known_seq < seq")
+                           .select(*VERSIONS_SCHEMA.fieldNames()))
         self.batches.append(batch_id)
-
-    def _refresh_rollups(self, spark: SparkSession, months: list, batch_id: int) -> None:
-        if not self.rollups:
+        if news.isEmpty():  # also a replay of a batch that was published: its rollups are stored already
             return
-        lines = read_versions(spark, self.versions_path).filter(_month_filter(months)).filter("passes")
-        month_rows = spark.createDataFrame([(m,) for m in months], "invoice_month date")
+        staged, months = versions.stage_replacement(news, news.select(*LINE_KEY))
+        lines = staged.read().filter("passes")
         for name in self.rollups:
-            values = ROLLUPS[name](lines)
-            rows = month_rows.join(values, "invoice_month", "left").checkpoint()
-            _write_months(rows, self.rollup_path(name))
-            rows.write.mode("overwrite").parquet(f"{self.rollup_path(name)}_updates/batch_id={batch_id}")
+            table = self.rollup_table(spark, name)
+            changed = table.stage(ROLLUPS[name][0](lines))
+            changed.read().write.mode("overwrite").parquet(f"{table.path}_updates/batch_id={batch_id}")
+            changed.publish(months)
+        staged.publish(months)
 
     def read_rollup(self, spark: SparkSession, name: str) -> DataFrame:
-        rows = spark.read.parquet(self.rollup_path(name))
-        measure = [c for c in rows.columns if c != "invoice_month"][0]
-        return rows.filter(F.col(measure).isNotNull()).select("invoice_month", *[c for c in rows.columns
-                                                                               if c != "invoice_month"])
+        """One row per month with passing lines."""
+        return self.rollup_table(spark, name).read()
 
 
 def feed_stream(spark: SparkSession, source_dir: str, file_pattern: str = "*.parquet",
