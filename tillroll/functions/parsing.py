@@ -11,6 +11,8 @@ evaluate twice beats a clever one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,16 +31,28 @@ DECIMAL_NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 DECIMAL_NUMBER_CHARS = "0123456789+-.eE"
 
 
-def parse_timestamp(col: Column, dtype: T.DataType) -> Column:
+def _by_format(text: Column, date_format: str) -> Column:
+    """The time without zone that `text` holds in a format such as `dd/MM/yyyy HH:mm`, else null."""
+    # Read as UTC, so that no time falls into a gap of the session's time zone.
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{date_format} X"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant.cast("timestamp")),
+                           F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
+def parse_timestamp(col: Column, dtype: T.DataType, date_formats: Sequence[str] | None = None) -> Column:
     """Invoice time without zone, from text in an accepted format or from a typed value.
 
-    Impossible dates and times (Feb 30, 24:00, second 60) give null.
+    `date_formats` lists datetime patterns to accept in place of the usual forms;
+    the first that fits counts. Impossible dates and times (Feb 30, 24:00,
+    second 60) give null.
     """
     if isinstance(dtype, T.TimestampNTZType):
         return col
     if isinstance(dtype, (T.TimestampType, T.DateType)):
         return col.cast("timestamp_ntz")
     text = col.cast("string")
+    if date_formats is not None:
+        return F.coalesce(F.lit(None).cast("timestamp_ntz"), *[_by_format(text, f) for f in date_formats])
     month, day, year, hour, minute = (F.split(text, "[/ :]")[i].try_cast("int") for i in range(5))
     month_first = F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
     return (

@@ -278,6 +278,24 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return quality.revenue_reconciliation(stored_retail_fact(spark, folder))
 
 
+def run_data_tests(spark: SparkSession, folder: str) -> DataFrame:
+    from tillroll.operators.data_tests import run_data_tests as _tests
+
+    return _tests(stored_retail_fact(spark, folder), f"{run_dir(spark, 'data_tests')}/failing_rows")
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    from tillroll.operators.baskets import products_bought_together as _together
+
+    return _together(retail_fact(spark, folder))
+
+
+def cancelled_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    from tillroll.operators.baskets import cancelled_purchases as _cancelled
+
+    return _cancelled(retail_raw(spark, folder))
+
+
 # --- storage ------------------------------------------------------------------
 
 def write_raw_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -301,6 +319,14 @@ def scan_fact(spark: SparkSession, folder: str) -> DataFrame:
     return _scan(spark, path)
 
 
+def fact_month_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    from tillroll.sources.warehouse import fact_month_sizes as _sizes, write_fact_table as _write_fact
+
+    path = f"{run_dir(spark, 'warehouse')}/fct_transactions"
+    _write_fact(retail_fact(spark, folder), path)
+    return _sizes(spark, path)
+
+
 def build_warehouse(
     spark: SparkSession, folder: str, skip_if_exists: bool = False, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -8,6 +8,8 @@ counts and the data-quality reports, so they always agree.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,13 +61,13 @@ def rejection_reason() -> Column:
     )
 
 
-def parse_lines(raw: DataFrame, missing_text: str | None = None) -> DataFrame:
+def parse_lines(raw: DataFrame, missing_text: str | None = None,
+                date_formats: Sequence[str] | None = None) -> DataFrame:
     """Raw columns unchanged, plus parsed `_`-prefixed values and `_reason`.
 
     Text columns are trimmed of white space; dates, quantities, prices and
     customer numbers are parsed leniently (see `tillroll.functions.parsing`).
-    A quantity or customer number that cannot be stored in an INT column counts
-    as unreadable. `missing_text`, when given, replaces missing text values
+    `date_formats` replaces the accepted date forms. `missing_text`, when given, replaces missing text values
     before the checks (a string such as "nan" reproduces exports that wrote
     missing cells as text).
     """
@@ -85,7 +87,7 @@ def parse_lines(raw: DataFrame, missing_text: str | None = None) -> DataFrame:
         text("StockCode").alias("_stock_code"),
         text("Description").alias("_description"),
         text("Country").alias("_country"),
-        parse_timestamp(F.col("InvoiceDate"), types["InvoiceDate"]).alias("_invoice_timestamp"),
+        parse_timestamp(F.col("InvoiceDate"), types["InvoiceDate"], date_formats).alias("_invoice_timestamp"),
         *[number_text(F.col(n), types[n]).alias(f"_t_{n}") for n in numbers],
         *[F.col(f"_t_{n}").try_cast("double").alias(f"_v_{n}") for n in numbers if not typed[n]],
     )
@@ -128,15 +130,17 @@ def clean_parsed(parsed: DataFrame, *extra: str | Column) -> DataFrame:
     return parsed.filter(F.col("_reason").isNull()).select(*fact_columns(), *extra)
 
 
-def clean_transactions(raw: DataFrame, missing_text: str | None = None) -> DataFrame:
+def clean_transactions(raw: DataFrame, missing_text: str | None = None,
+                       date_formats: Sequence[str] | None = None) -> DataFrame:
     """Typed, valid fact rows: line revenue from the unrounded quantity, month-end month.
 
     A quantity or customer number beyond a 32-bit integer fails the job with an
     overflow error, since dropping the line would lower every metric unnoticed.
     Repeated lines are kept; lineage columns such as `source_file` are dropped.
-    Works on text exports and on typed spreadsheet reads alike.
+    Works on text exports and on typed spreadsheet reads alike. `date_formats`, such
+    as `["dd/MM/yyyy HH:mm"]`, is for exports that write dates in other forms.
     """
-    return clean_parsed(parse_lines(raw, missing_text))
+    return clean_parsed(parse_lines(raw, missing_text, date_formats))
 
 
 def rejected_lines(raw: DataFrame) -> DataFrame:
