@@ -6,6 +6,7 @@ import pytest
 
 from tillroll.operators import cleaning, revenue
 from tillroll.operators.filters import ReportFilter, filtered_lines
+from tillroll.plans.requests import report_tables_per_request
 from tillroll.session import run_dir
 from tillroll.sources.warehouse import scan_fact, write_fact_table
 
@@ -46,3 +47,9 @@ def test_stored_fact_is_partitioned_by_month(spark, stored_fact):
 
     months = [p for p in os.listdir(stored_fact) if p.startswith("invoice_month=")]
     assert len(months) == scan_fact(spark, stored_fact).select("invoice_month").distinct().count()
+
+
+def test_request_batch_reads_stored_aggregates(spark, sf_dir, stored_fact):
+    requests = spark.read.parquet(f"{sf_dir}/report_requests.parquet")
+    text = plan(report_tables_per_request(requests, scan_fact(spark, stored_fact)))
+    assert "line_revenue" not in text and "Scan ExistingRDD" in text

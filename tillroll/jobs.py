@@ -4,6 +4,7 @@ Each job takes a Spark session and a folder holding `retail_lines.parquet`,
 `workbook_lines.parquet`, `line_arrivals.parquet` and `report_requests.parquet`
 and returns a DataFrame. Jobs that store tables write them under a fresh
 folder inside the session's shared checkpoint folder (see `tillroll.session`).
+Report jobs read an existing fact table when given its `fact_path`, and write none.
 Parameters such as the report filter have defaults so that every job can run
 unattended; pass your own to run it for a different report.
 """
@@ -34,15 +35,16 @@ def retail_fact(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_transactions(retail_raw(spark, folder))
 
 
-def stored_retail_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean the export once, store it partitioned by month in this run's folder, and scan it.
+def stored_retail_fact(spark: SparkSession, folder: str, fact_path: str | None = None) -> DataFrame:
+    """The fact table stored at `fact_path`; without it, the export is cleaned and stored for this run.
 
-    Jobs that read the fact lines several times use this, as a production
-    report reads the warehouse's fact table: one parse, then columnar scans that
-    prune columns and months.
+    Jobs that read the fact lines several times use this: one parse, then
+    columnar scans that prune columns and months.
     """
-    from tillroll.sources.warehouse import write_fact_table as _write_fact
+    from tillroll.sources.warehouse import scan_fact as _scan, write_fact_table as _write_fact
 
+    if fact_path:
+        return _scan(spark, fact_path)
     return _write_fact(retail_fact(spark, folder), f"{run_dir(spark, 'fact')}/fct_transactions")
 
 
@@ -193,18 +195,18 @@ def top_product_revenue(spark: SparkSession, folder: str, flt: ReportFilter = SA
 
 
 def kpi_snapshot(spark: SparkSession, folder: str, flt: ReportFilter = SAMPLE_FILTER,
-                 mode: str = retention.CALENDAR) -> DataFrame:
-    return report.kpi_snapshot(stored_retail_fact(spark, folder), flt, mode)
+                 mode: str = retention.CALENDAR, fact_path: str | None = None) -> DataFrame:
+    return report.kpi_snapshot(stored_retail_fact(spark, folder, fact_path), flt, mode)
 
 
 def kpi_display(spark: SparkSession, folder: str, flt: ReportFilter = SAMPLE_FILTER,
-                mode: str = retention.CALENDAR) -> DataFrame:
-    return report.kpi_display(kpi_snapshot(spark, folder, flt, mode))
+                mode: str = retention.CALENDAR, fact_path: str | None = None) -> DataFrame:
+    return report.kpi_display(kpi_snapshot(spark, folder, flt, mode, fact_path))
 
 
 def report_tables(spark: SparkSession, folder: str, flt: ReportFilter = SAMPLE_FILTER,
-                  mode: str = retention.CALENDAR, top_n: int = 10) -> DataFrame:
-    return report.report_tables(stored_retail_fact(spark, folder), flt, mode, top_n,
+                  mode: str = retention.CALENDAR, top_n: int = 10, fact_path: str | None = None) -> DataFrame:
+    return report.report_tables(stored_retail_fact(spark, folder, fact_path), flt, mode, top_n,
                                 output_dir=run_dir(spark, "report"))
 
 
@@ -274,14 +276,14 @@ def cancellation_summary(spark: SparkSession, folder: str) -> DataFrame:
     return quality.cancellation_summary(retail_raw(spark, folder))
 
 
-def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.revenue_reconciliation(stored_retail_fact(spark, folder))
+def revenue_reconciliation(spark: SparkSession, folder: str, fact_path: str | None = None) -> DataFrame:
+    return quality.revenue_reconciliation(stored_retail_fact(spark, folder, fact_path))
 
 
-def run_data_tests(spark: SparkSession, folder: str) -> DataFrame:
+def run_data_tests(spark: SparkSession, folder: str, fact_path: str | None = None) -> DataFrame:
     from tillroll.operators.data_tests import run_data_tests as _tests
 
-    return _tests(stored_retail_fact(spark, folder), f"{run_dir(spark, 'data_tests')}/failing_rows")
+    return _tests(stored_retail_fact(spark, folder, fact_path), f"{run_dir(spark, 'data_tests')}/failing_rows")
 
 
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
@@ -336,10 +338,10 @@ def build_warehouse(
     return _build(retail_raw(spark, folder), warehouse_dir or run_dir(spark, "warehouse"), skip_if_exists).fact
 
 
-def register_metric_views(spark: SparkSession, folder: str, mode: str = retention.CALENDAR) -> DataFrame:
+def register_metric_views(spark: SparkSession, folder: str, mode: str = retention.CALENDAR, fact_path: str | None = None) -> DataFrame:
     from tillroll.plans.views import register_metric_views as _register, view_row_counts
 
-    _register(stored_retail_fact(spark, folder), mode)
+    _register(stored_retail_fact(spark, folder, fact_path), mode)
     return view_row_counts(spark)
 
 
@@ -368,35 +370,35 @@ def _requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, REPORT_REQUESTS)
 
 
-def kpi_snapshot_per_request(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_snapshot_per_request(spark: SparkSession, folder: str, fact_path: str | None = None) -> DataFrame:
     from tillroll.plans import requests as rq
 
-    result = rq.kpi_snapshot_per_request(_requests(spark, folder), stored_retail_fact(spark, folder))
+    result = rq.kpi_snapshot_per_request(_requests(spark, folder), stored_retail_fact(spark, folder, fact_path))
     return rq.write_per_request(result, f"{run_dir(spark, 'requests')}/kpi_snapshot")
 
 
-def mrr_per_request(spark: SparkSession, folder: str) -> DataFrame:
+def mrr_per_request(spark: SparkSession, folder: str, fact_path: str | None = None) -> DataFrame:
     from tillroll.plans import requests as rq
 
-    return rq.mrr_per_request(_requests(spark, folder), stored_retail_fact(spark, folder))
+    return rq.mrr_per_request(_requests(spark, folder), stored_retail_fact(spark, folder, fact_path))
 
 
-def top_products_per_request(spark: SparkSession, folder: str) -> DataFrame:
+def top_products_per_request(spark: SparkSession, folder: str, fact_path: str | None = None) -> DataFrame:
     from tillroll.plans import requests as rq
 
-    return rq.top_products_per_request(_requests(spark, folder), stored_retail_fact(spark, folder))
+    return rq.top_products_per_request(_requests(spark, folder), stored_retail_fact(spark, folder, fact_path))
 
 
-def revenue_by_country_per_request(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_by_country_per_request(spark: SparkSession, folder: str, fact_path: str | None = None) -> DataFrame:
     from tillroll.plans import requests as rq
 
-    return rq.revenue_by_country_per_request(_requests(spark, folder), stored_retail_fact(spark, folder))
+    return rq.revenue_by_country_per_request(_requests(spark, folder), stored_retail_fact(spark, folder, fact_path))
 
 
-def report_tables_per_request(spark: SparkSession, folder: str) -> DataFrame:
+def report_tables_per_request(spark: SparkSession, folder: str, fact_path: str | None = None) -> DataFrame:
     from tillroll.plans import requests as rq
 
-    result = rq.report_tables_per_request(_requests(spark, folder), stored_retail_fact(spark, folder))
+    result = rq.report_tables_per_request(_requests(spark, folder), stored_retail_fact(spark, folder, fact_path))
     return rq.write_per_request(result, f"{run_dir(spark, 'requests')}/report_tables", partition_by="request_id")
 
 

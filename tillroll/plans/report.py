@@ -6,7 +6,6 @@ files, so they describe the same snapshot. Retention is deliberately unfiltered.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,20 +97,14 @@ def report_tables(fct: DataFrame, flt: ReportFilter, mode: str | None = "calenda
 
     With `output_dir`, each section is also written as its own Parquet table
     `<output_dir>/<section>` and the stacked result is read back from them.
-    The filtered lines feed four sections, so they are kept in memory (spilling
-    to disk) while the sections are written.
+    Every section reads the columns it needs, so pass a stored fact table.
     """
     lines = filtered_lines(fct, flt)
     if output_dir is None:
         sections = report_sections(fct, lines, mode, top_n)
         return _stack(sections.values())
-    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        sections = report_sections(fct, lines, mode, top_n)
-        for name, frame in sections.items():
-            frame.write.mode("overwrite").parquet(f"{output_dir}/{name}")
-    finally:
-        lines.unpersist()
+    for name, frame in report_sections(fct, lines, mode, top_n).items():
+        frame.write.mode("overwrite").parquet(f"{output_dir}/{name}")
     spark = fct.sparkSession
     return _stack(spark.read.parquet(f"{output_dir}/{name}") for name in SECTIONS)
 

@@ -8,9 +8,9 @@ than filtering the fact lines once per request, the batch:
    are computed once;
 2. expands each filter into the (month, country) cells it selects, joining the
    months against the small table of months that have data;
-3. pre-aggregates the fact lines per cell (and per customer, product or
-   invoice where a KPI needs it) and joins those aggregates, not the lines, to
-   the cells.
+3. aggregates the fact lines per cell (and per customer, product or invoice
+   where a KPI needs it), stores each aggregate, and derives every section from
+   these, so the number of sections doesn't change how often the lines are read.
 
 A filter listing countries joins on (month, country); an all-countries filter
 joins on month alone. Names are matched exactly; a list of names that match
@@ -21,6 +21,7 @@ series rows.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,10 +31,39 @@ from tillroll.functions.text import product_label
 from tillroll.operators.retention import AS_WRITTEN, CALENDAR, latest_retention, retention_series
 from tillroll.operators.statistics import exact_median
 from tillroll.plans.report import KPI_COLUMNS
+from tillroll.session import cut_lineage
 
 DEFAULT_TOP_N = 10
 
 
+class SalesCells:
+    """The fact lines summed up by month and country, each aggregate stored when first used."""
+
+    def __init__(self, fct: DataFrame):
+        self.fct = fct
+
+    def _revenue_by(self, *columns: str) -> DataFrame:
+        grouped = self.fct.groupBy("invoice_month", "country", *columns)
+        return cut_lineage(grouped.agg(money_sum("line_revenue").alias("rev")))
+
+    @cached_property
+    def revenue(self) -> DataFrame:
+        return self._revenue_by()
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return self._revenue_by("stock_code", "description")
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        """Every buyer of a month is in it, so it also serves retention."""
+        return self._revenue_by("customer_id")
+
+    @cached_property
+    def invoices(self) -> DataFrame:
+        return cut_lineage(self.fct.select("invoice_no", "invoice_month", "country").distinct())
+
+
 @dataclass
 class RequestBatch:
     """Requests mapped to filter ids, and the cells those filters select."""
@@ -41,6 +71,7 @@ class RequestBatch:
     requests: DataFrame   # request_id, filter_id, mode, top_n
     cells_all: DataFrame  # filter_id, invoice_month            (all-countries filters)
     cells_listed: DataFrame  # filter_id, invoice_month, country  (filters with a country list)
+    sales: SalesCells
 
     def attach(self, agg: DataFrame) -> DataFrame:
         """Tag rows of a (invoice_month, country, ...) aggregate with every filter selecting them."""
@@ -48,6 +79,29 @@ class RequestBatch:
         listed = agg.join(self.cells_listed, ["invoice_month", "country"])
         return everywhere.unionByName(listed)
 
+    @cached_property
+    def monthly_revenue(self) -> DataFrame:
+        """Exact revenue per filter and month."""
+        return self.attach(self.sales.revenue).groupBy("filter_id", "invoice_month").agg(F.sum("rev").alias("rev"))
+
+    @cached_property
+    def country_revenue(self) -> DataFrame:
+        return self.attach(self.sales.revenue).groupBy("filter_id", "country").agg(
+            as_double(F.sum("rev")).alias("revenue"))
+
+    @cached_property
+    def top_products(self) -> DataFrame:
+        """Products of each filter ranked by revenue, kept up to the largest N any request asks for."""
+        totals = self.attach(self.sales.products).groupBy("filter_id", "stock_code", "description").agg(
+            as_double(F.sum("rev")).alias("total_revenue"))
+        # The largest N is one number; a literal limit lets Spark cut each filter's
+        # products to N per partition before the shuffle. The KPIs need the first.
+        max_n = max(self.requests.agg(F.max("top_n")).first()[0] or 0, 1)
+        order = Window.partitionBy("filter_id").orderBy(
+            F.col("total_revenue").desc(), F.col("stock_code").asc_nulls_last(), F.col("description").asc_nulls_last())
+        return cut_lineage(totals.withColumn("position", F.row_number().over(order))
+                           .filter(F.col("position") <= F.lit(int(max_n))))
+
 
 def plan_requests(requests: DataFrame, fct: DataFrame) -> RequestBatch:
     mode = F.when(F.col("retention_mode") == AS_WRITTEN, F.lit(AS_WRITTEN)).otherwise(F.lit(CALENDAR))
@@ -63,8 +117,9 @@ def plan_requests(requests: DataFrame, fct: DataFrame) -> RequestBatch:
     filters = normalized.groupBy(*keys).agg(F.min("request_id").alias("filter_id"))
     mapped = normalized.join(filters, keys).select("request_id", "filter_id", "mode", "top_n")
 
+    sales = SalesCells(fct)
     # Months with data: one row per calendar month, so broadcasting it is safe.
-    months = F.broadcast(fct.select("invoice_month").distinct())
+    months = F.broadcast(sales.revenue.select("invoice_month").distinct())
     in_range = filters.join(
         months,
         (months["invoice_month"] >= filters["first_month"]) & (months["invoice_month"] <= filters["last_month"]),
@@ -74,67 +129,40 @@ def plan_requests(requests: DataFrame, fct: DataFrame) -> RequestBatch:
         in_range.filter(F.size("country_set") > 0)
         .select("filter_id", "invoice_month", F.explode("country_set").alias("country"))
     )
-    return RequestBatch(mapped, cells_all, cells_listed)
+    return RequestBatch(mapped, cells_all, cells_listed, sales)
 
 
 def _per_request(batch: RequestBatch, per_filter: DataFrame, *cols: str) -> DataFrame:
     return batch.requests.select("request_id", "filter_id").join(per_filter, "filter_id").select("request_id", *cols)
 
 
-def filter_monthly_revenue(batch: RequestBatch, fct: DataFrame) -> DataFrame:
-    cell = fct.groupBy("invoice_month", "country").agg(money_sum("line_revenue").alias("rev"))
-    return batch.attach(cell).groupBy("filter_id", "invoice_month").agg(F.sum("rev").alias("rev"))
-
-
 def mrr_per_request(requests: DataFrame, fct: DataFrame) -> DataFrame:
     """(request_id, invoice_month, mrr) for months with lines inside each request's filter."""
     batch = plan_requests(requests, fct)
-    monthly = filter_monthly_revenue(batch, fct).select("filter_id", "invoice_month", as_double("rev").alias("mrr"))
+    monthly = batch.monthly_revenue.select("filter_id", "invoice_month", as_double("rev").alias("mrr"))
     return _per_request(batch, monthly, "invoice_month", "mrr")
 
 
-def filter_country_revenue(batch: RequestBatch, fct: DataFrame) -> DataFrame:
-    cell = fct.groupBy("invoice_month", "country").agg(money_sum("line_revenue").alias("rev"))
-    return batch.attach(cell).groupBy("filter_id", "country").agg(as_double(F.sum("rev")).alias("revenue"))
-
-
 def revenue_by_country_per_request(requests: DataFrame, fct: DataFrame) -> DataFrame:
     """(request_id, country, revenue) for countries with lines inside each request's filter."""
     batch = plan_requests(requests, fct)
-    return _per_request(batch, filter_country_revenue(batch, fct), "country", "revenue")
-
-
-def filter_top_products(batch: RequestBatch, fct: DataFrame) -> DataFrame:
-    """Products of each filter ranked by revenue, kept up to the largest N any request asks for."""
-    cell = fct.groupBy("invoice_month", "country", "stock_code", "description").agg(
-        money_sum("line_revenue").alias("rev"))
-    totals = batch.attach(cell).groupBy("filter_id", "stock_code", "description").agg(
-        as_double(F.sum("rev")).alias("total_revenue"))
-    # The largest N is one number; a literal limit lets Spark cut each filter's
-    # products to N per partition before the shuffle.
-    max_n = batch.requests.agg(F.max("top_n")).first()[0] or 0
-    order = Window.partitionBy("filter_id").orderBy(
-        F.col("total_revenue").desc(), F.col("stock_code").asc_nulls_last(), F.col("description").asc_nulls_last())
-    return (
-        totals.withColumn("position", F.row_number().over(order))
-        .filter(F.col("position") <= F.lit(max(int(max_n), 0)))
-    )
+    return _per_request(batch, batch.country_revenue, "country", "revenue")
 
 
 def top_products_per_request(requests: DataFrame, fct: DataFrame) -> DataFrame:
     """Each request's first N products (N from the request, 10 when unset), with position and label."""
     batch = plan_requests(requests, fct)
     return (
-        batch.requests.join(filter_top_products(batch, fct), "filter_id")
+        batch.requests.join(batch.top_products, "filter_id")
         .filter(F.col("position") <= F.col("top_n"))
         .select("request_id", F.col("position").cast("int").alias("position"), "stock_code", "description",
                 "total_revenue", product_label("stock_code", "description").alias("label"))
     )
 
 
-def filter_kpis(batch: RequestBatch, fct: DataFrame) -> DataFrame:
+def filter_kpis(batch: RequestBatch) -> DataFrame:
     """Per filter: current MRR, AOV over distinct invoices, exact median CLV, top product revenue."""
-    monthly = filter_monthly_revenue(batch, fct)
+    monthly = batch.monthly_revenue
     current = monthly.groupBy("filter_id").agg(
         as_double(F.max_by("rev", "invoice_month")).alias("current_mrr"),
         F.sum("rev").alias("__revenue"),
@@ -142,7 +170,7 @@ def filter_kpis(batch: RequestBatch, fct: DataFrame) -> DataFrame:
 
     # Distinct invoices: an invoice inside one (month, country) cell is counted
     # per cell; only the few spanning several cells are matched to filters one by one.
-    inv_cells = fct.select("invoice_no", "invoice_month", "country").distinct()
+    inv_cells = batch.sales.invoices
     spread = inv_cells.groupBy("invoice_no").agg(
         F.count(F.lit(1)).alias("__cells"),
         F.first("invoice_month").alias("invoice_month"),
@@ -157,13 +185,11 @@ def filter_kpis(batch: RequestBatch, fct: DataFrame) -> DataFrame:
     invoices = single_per_filter.join(multi_per_filter, "filter_id", "full").select(
         "filter_id", (F.coalesce("__single", F.lit(0)) + F.coalesce("__multi", F.lit(0))).alias("__invoices"))
 
-    customer_cells = fct.groupBy("invoice_month", "country", "customer_id").agg(
-        money_sum("line_revenue").alias("rev"))
-    customer_totals = batch.attach(customer_cells).groupBy("filter_id", "customer_id").agg(
+    customer_totals = batch.attach(batch.sales.customers).groupBy("filter_id", "customer_id").agg(
         F.sum("rev").alias("total"))
     medians = exact_median(customer_totals, "total", ["filter_id"], out_col="median_clv")
 
-    top = filter_top_products(batch, fct).filter(F.col("position") == 1).select(
+    top = batch.top_products.filter(F.col("position") == 1).select(
         "filter_id", F.col("total_revenue").alias("top_product_revenue"))
 
     return (
@@ -178,7 +204,7 @@ def filter_kpis(batch: RequestBatch, fct: DataFrame) -> DataFrame:
 
 def kpi_snapshot_per_request(requests: DataFrame, fct: DataFrame) -> DataFrame:
     """One row of the five headline KPIs per request, nulls where its filter keeps nothing."""
-    return kpi_snapshot_from(plan_requests(requests, fct), fct)
+    return kpi_snapshot_from(plan_requests(requests, fct))
 
 
 def report_tables_per_request(requests: DataFrame, fct: DataFrame) -> DataFrame:
@@ -190,17 +216,17 @@ def report_tables_per_request(requests: DataFrame, fct: DataFrame) -> DataFrame:
         return frame.select("request_id", F.lit(name).alias("section"), key.cast("string").alias("key"),
                             value.cast("double").alias("value"))
 
-    mrr = _per_request(batch, filter_monthly_revenue(batch, fct), "invoice_month", "rev")
+    mrr = _per_request(batch, batch.monthly_revenue, "invoice_month", "rev")
     series = (
-        retention_series(fct, CALENDAR).select(F.lit(CALENDAR).alias("mode"), "invoice_month", "retention_rate")
-        .unionByName(retention_series(fct, AS_WRITTEN).select(
+        retention_series(batch.sales.customers, CALENDAR).select(F.lit(CALENDAR).alias("mode"), "invoice_month", "retention_rate")
+        .unionByName(retention_series(batch.sales.customers, AS_WRITTEN).select(
             F.lit(AS_WRITTEN).alias("mode"), "invoice_month", "retention_rate"))
     )
     # At most two series of one row per month: small enough to broadcast.
     retention = batch.requests.join(F.broadcast(series), "mode")
-    top = top_products_per_request_from(batch, fct)
-    country = _per_request(batch, filter_country_revenue(batch, fct), "country", "revenue")
-    kpi_wide = kpi_snapshot_from(batch, fct)
+    top = top_products_per_request_from(batch)
+    country = _per_request(batch, batch.country_revenue, "country", "revenue")
+    kpi_wide = kpi_snapshot_from(batch)
     kpi = kpi_wide.select("request_id", F.explode(F.array(*[
         F.struct(F.lit(k).alias("k"), F.col(k).alias("v")) for k in KPI_COLUMNS])).alias("kv"))
     return (
@@ -212,20 +238,19 @@ def report_tables_per_request(requests: DataFrame, fct: DataFrame) -> DataFrame:
     )
 
 
-def top_products_per_request_from(batch: RequestBatch, fct: DataFrame) -> DataFrame:
-    ranked = filter_top_products(batch, fct)
+def top_products_per_request_from(batch: RequestBatch) -> DataFrame:
     return (
-        batch.requests.join(ranked, "filter_id")
+        batch.requests.join(batch.top_products, "filter_id")
         .filter(F.col("position") <= F.col("top_n"))
         .select("request_id", "total_revenue", product_label("stock_code", "description").alias("label"))
     )
 
 
-def kpi_snapshot_from(batch: RequestBatch, fct: DataFrame) -> DataFrame:
-    per_filter = filter_kpis(batch, fct)
+def kpi_snapshot_from(batch: RequestBatch) -> DataFrame:
+    per_filter = filter_kpis(batch)
     retention = (
-        latest_retention(fct, CALENDAR).select(F.lit(CALENDAR).alias("mode"), "latest_retention")
-        .unionByName(latest_retention(fct, AS_WRITTEN).select(F.lit(AS_WRITTEN).alias("mode"), "latest_retention"))
+        latest_retention(batch.sales.customers, CALENDAR).select(F.lit(CALENDAR).alias("mode"), "latest_retention")
+        .unionByName(latest_retention(batch.sales.customers, AS_WRITTEN).select(F.lit(AS_WRITTEN).alias("mode"), "latest_retention"))
     )
     return (
         batch.requests.join(per_filter, "filter_id", "left")
@@ -236,8 +261,11 @@ def kpi_snapshot_from(batch: RequestBatch, fct: DataFrame) -> DataFrame:
 
 def write_per_request(result: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Store a batch result; partitioned output replaces only the requests present in `result`."""
-    writer = result.write.mode("overwrite")
     if partition_by:
+        # Few files for each request, instead of one from every task.
+        writer = result.hint("rebalance", partition_by).write.mode("overwrite")
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
+    else:
+        writer = result.write.mode("overwrite")
     writer.parquet(path)
     return result.sparkSession.read.schema(result.schema).parquet(path).select(*result.columns)
