@@ -11,19 +11,19 @@ def test_article_without_its_surroundings():
         f"<!-- no --><div class='ad'>buy</div><article>{ARTICLE}</article><aside>aside</aside>"
         "<div id='comments'><p>" + "a long reader comment " * 50 + "</p></div><footer>&copy; no</footer></body></html>"
     )
-    assert main_text(page) == "Tea & cake\nFirst paragraph of the article.\nSecond one, with a link."
+    assert main_text(page) == "Tea & cake\n\nFirst paragraph of the article.\n\nSecond one, with a link."
 
 
 def test_density_finds_the_article_without_landmarks():
     links = "".join(f"<li><a href='/{i}'>link {i}</a></li>" for i in range(30))
     page = f"<body><div><ul>{links}</ul></div><div class='x'>{ARTICLE}<p>{'More words here. ' * 20}</p></div></body>"
     text = main_text(page)
-    assert text.startswith("Tea & cake\nFirst") and "link 3" not in text
+    assert text.startswith("Tea & cake\n\nFirst") and "link 3" not in text
 
 
 @pytest.mark.parametrize("page,text", [
-    (None, ""), ("", ""), ("<p>", ""), ("a < b", "a < b"), ("<div><p>x<p>y", "x\ny"), ("<p>cut &am", "cut &am"),
-    ("<article><ul><li>a<li>b</ul></article>", "a\nb"), ("<p>x</p><script>var a = 1", "x"),
+    (None, ""), ("", ""), ("<p>", ""), ("a < b", "a < b"), ("<div><p>x<p>y", "x\n\ny"), ("<p>cut &am", "cut &am"),
+    ("<article><ul><li>a<li>b</ul></article>", "a\n\nb"), ("<p>x</p><script>var a = 1", "x"),
     ("<article class='no-sidebar'><p>kept</p></article>", "kept"), ("<article><p hidden>no</p><p>yes</p></article>", "yes"),
 ])
 def test_odd_pages(page, text):

@@ -190,7 +190,7 @@ def _content_root(page: _Page) -> int:
 
 
 def main_text(source: str | None) -> str:
-    """The article's text: one line per block, white space inside a block as one space."""
+    """The article's text: blocks parted by an empty line, white space inside a block as one space."""
     page = _Page(source or "")
     if not page.pieces:
         return ""
@@ -204,7 +204,7 @@ def main_text(source: str | None) -> str:
         if inside[node]:
             blocks.setdefault(block, []).append(html.unescape(text))
     lines = (" ".join("".join(parts).split()) for parts in blocks.values())
-    return "\n".join(line for line in lines if line)
+    return "\n\n".join(line for line in lines if line)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
