@@ -7,8 +7,8 @@ reaches a threshold; linked documents form groups. The steps:
    MinHash signature and its band keys. Equal sets are one document from here on.
 2. *Candidates*: documents that share a band key, each paired only with the
    smallest id of that key, so a key's pairs grow with its documents, not with
-   their square. Pairs whose signatures are far apart are dropped, and what hangs
-   together forms candidate clusters.
+   their square. Pairs whose signatures are far apart are dropped, their keys are
+   searched again without that id, and what hangs together forms candidate clusters.
 3. *Verification* inside a cluster, in blocks of bounded size. Signatures are
    compared batch by batch; a pair is given up as soon as the posterior
    probability of reaching the threshold falls below the chosen miss probability
@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -247,24 +248,38 @@ def link_block(block: pd.DataFrame, shingle_words: int, percent: int, least: lis
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
-def _candidate_clusters(distinct: DataFrame, least_alike: int) -> DataFrame:
-    """(doc_id, cluster) of documents that may have a near copy."""
-    keys = distinct.select("doc_id", F.posexplode("bands").alias("band", "key"))
-    shared = keys.groupBy("band", "key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    pairs = keys.join(shared, ["band", "key"]).filter("doc_id <> first").select("first", "doc_id").distinct()
+def _candidate_clusters(distinct: DataFrame, least_alike: int, rounds: int = 3) -> DataFrame:
+    """(doc_id, cluster) of documents that may have a near copy.
+
+    A key's smallest id may be a stranger to copies that share the key. Keys with
+    such a pair are therefore taken up again without that id. Few are left after
+    the last of the `rounds`; there, strangers stay together, so no copy is lost.
+    """
     signatures = distinct.select("doc_id", "signature")
-    sides = pairs.join(signatures, "doc_id").join(
-        signatures.toDF("first", "first_signature"), "first"
-    )
 
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (np.frombuffer(b"".join(c.to_pylist()), np.uint8).reshape(-1, SIGNATURE) for c in batch.columns[2:])
-            kept = batch.filter(pa.array((a == b).sum(axis=1) >= least_alike))
-            yield pa.RecordBatch.from_arrays(kept.columns[:2], ["a", "b"])
-
-    close = sides.select("first", "doc_id", "signature", "first_signature").mapInArrow(alike, LINKS)
-    return connected_components(close).toDF("doc_id", "cluster")
+            close = pa.array((a == b).sum(axis=1) >= least_alike)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], close], ["a", "b", "close"])
+
+    keys, found = distinct.select("doc_id", F.posexplode("bands").alias("band", "key")), []
+    for left in reversed(range(rounds)):
+        shared = keys.groupBy("band", "key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
+        members = stored(keys.join(shared.drop("n"), ["band", "key"]).filter("doc_id <> first"), "shared-keys")
+        sides = members.select("first", "doc_id").distinct().join(signatures, "doc_id").join(
+            signatures.toDF("first", "first_signature"), "first"
+        )
+        compared = stored(
+            sides.select("first", "doc_id", "signature", "first_signature").mapInArrow(alike, f"{LINKS}, close boolean"), "key-pairs"
+        )
+        found.append(compared.filter("close" if left else "true").select("a", "b"))
+        strangers = compared.filter("NOT close").select(F.col("a").alias("first"), F.col("b").alias("doc_id"))
+        if not left or strangers.isEmpty():
+            break
+        again = members.join(strangers, ["first", "doc_id"], "left_semi").select("band", "key").distinct()
+        keys = members.join(again, ["band", "key"], "left_semi").select("doc_id", "band", "key")
+    return connected_components(reduce(DataFrame.union, found)).toDF("doc_id", "cluster")
 
 
 def near_duplicate_groups(
