@@ -1,9 +1,12 @@
 import random
 
+import numpy as np
 import pytest
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from tillroll.llm.near_duplicates import (
+    drop_near_duplicates, fewest_equal, near_duplicate_groups, sketch, survivors,
+)
 
 
 def groups_by_brute_force(rows, size, percent):
@@ -50,6 +53,15 @@ def test_dropping_keeps_one_of_each_group(spark, prose):
     assert {r["doc_id"] for r in kept.collect()} == {i for i, _, _, own in groups_by_brute_force(rows, 5, 80) if own} | {None}
 
 
+@pytest.mark.parametrize("words", [8, 200, 800, 5000])
+def test_signatures_tell_strangers_from_copies(spark, prose, words):
+    strangers = [prose(words) for _ in range(20)]
+    docs = spark.createDataFrame(list(enumerate([*strangers, strangers[0] + " end"])), "doc_id long, text string")
+    rows = sorted(sketch(docs, 5, 0.8, 1e-5).select("doc_id", "signature").collect())
+    signatures = np.array([list(r["signature"]) for r in rows], np.uint8)
+    assert survivors(signatures, signatures[0], np.arange(1, 21), fewest_equal(0.8, 1e-5)).tolist() == [20]
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

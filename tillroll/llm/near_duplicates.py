@@ -127,6 +127,14 @@ def minhash(runs: np.ndarray, odd: np.ndarray, shift: np.ndarray) -> np.ndarray:
     return out
 
 
+def signature_bytes(values: np.ndarray) -> bytes:
+    """One byte of a hash of each MinHash value.
+
+    The values of a large set are all small, so their own high bits say nothing.
+    """
+    return (values * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8).tobytes()
+
+
 def band_count(threshold: float, miss_probability: float) -> int:
     """Bands needed for a pair at the threshold to share one but for the miss probability."""
     return math.ceil(math.log(miss_probability) / math.log(1 - threshold**ROWS))
@@ -150,8 +158,7 @@ def sketch(docs: DataFrame, shingle_words: int, threshold: float, miss_probabili
                     continue
                 values = minhash(runs, odd, shift)
                 keys = [xxh3_64_intdigest(values[i * ROWS : (i + 1) * ROWS].tobytes(), i) - 2**63 for i in range(bands)]
-                signature = (values[:SIGNATURE] >> np.uint32(24)).astype(np.uint8).tobytes()
-                rows.append((len(runs), xxh3_128_digest(runs.tobytes()), signature, keys))
+                rows.append((len(runs), xxh3_128_digest(runs.tobytes()), signature_bytes(values[:SIGNATURE]), keys))
             types = [pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64())]
             columns = [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 4, types)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], SKETCH.names)
