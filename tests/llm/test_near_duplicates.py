@@ -5,7 +5,7 @@ import pytest
 
 from tillroll.llm.components import connected_components
 from tillroll.llm.near_duplicates import (
-    drop_near_duplicates, fewest_equal, near_duplicate_groups, sketch, survivors,
+    SIGNATURE, _candidate_clusters, drop_near_duplicates, fewest_equal, near_duplicate_groups, sketch, survivors,
 )
 
 
@@ -62,6 +62,15 @@ def test_signatures_tell_strangers_from_copies(spark, prose, words):
     assert survivors(signatures, signatures[0], np.arange(1, 21), fewest_equal(0.8, 1e-5)).tolist() == [20]
 
 
+def test_copies_meet_though_a_stranger_leads_their_key(spark):
+    alike, other = bytearray(b"a" * SIGNATURE), [bytearray(bytes([i]) * SIGNATURE) for i in range(5)]
+    led_by = {strangers: [(i, other[i], [7]) for i in range(strangers)] + [(8, alike, [7]), (9, alike, [7])] for strangers in (1, 2, 5)}
+    for strangers, rows in led_by.items():
+        distinct = spark.createDataFrame(rows, "doc_id long, signature binary, bands array<long>")
+        clusters = {r["doc_id"]: r["cluster"] for r in _candidate_clusters(distinct, SIGNATURE // 3).collect()}
+        assert clusters[8] == clusters[9] and (strangers > 2 or 0 not in clusters)
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
