@@ -1,6 +1,7 @@
 """Held-out accuracy of the two text classifiers, and their behaviour on odd rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.llm import queries
 from tillroll.llm.text_quality import fit_quality, score_quality
@@ -43,7 +44,9 @@ def test_toxicity_of_odd_rows(spark):
     scores = {r["doc_id"]: r["score"] for r in score_toxicity(docs, model).collect()}
     assert len(scores) == 104 and scores[900] == scores[901] < 0.5 < min(scores[0], scores[902], scores[None])
     kept = drop_toxic(docs, model)
-    assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {*range(100, 160), 900, 901, None}
+    assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {*range(100, 160), 900, 901}
+    repeated = docs.filter("doc_id IN (0, 100)").withColumn("doc_id", F.lit(5))
+    assert [r["text"] for r in drop_toxic(repeated, model).collect()] == [text for i, text, _ in CLEAN if i == 100]
 
 
 def test_quality_of_odd_rows(spark):

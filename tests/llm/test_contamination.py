@@ -50,5 +50,7 @@ def test_positions_and_odd_rows(spark):
     text, place = rows[0][1], got[0]["passages"][0]
     assert text[place["start"] : place["end"]].startswith("WHAT IS") and text[place["start"] : place["end"]].endswith("FRIEND")
     kept = drop_contaminated(docs, benchmark)
-    assert kept.columns == docs.columns and [r["doc_id"] for r in kept.collect()] == [2, None, 7]
+    assert kept.columns == docs.columns and [r["doc_id"] for r in kept.collect()] == [2, 7]
+    repeated = spark.createDataFrame([(1, "yes"), (1, "clean"), (None, "clean")], "doc_id long, text string")
+    assert [tuple(r) for r in drop_contaminated(repeated, benchmark).collect()] == [(1, "clean"), (None, "clean")]
     assert find_benchmark_passages(docs, benchmark.limit(0)).filter("n_hit > 0").count() == 0

@@ -62,6 +62,12 @@ def test_signatures_tell_strangers_from_copies(spark, prose, words):
     assert survivors(signatures, signatures[0], np.arange(1, 21), fewest_equal(0.8, 1e-5)).tolist() == [20]
 
 
+def test_repeated_rows_of_a_kept_document_stay_once(spark):
+    rows = [(1, "a b c"), (1, "a b c"), (2, "a b c"), (3, "d e f"), (3, "g h i"), (None, "a b c")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, "a b c"), (3, "d e f"), (3, "g h i"), (None, "a b c")]
+
+
 def test_copies_meet_though_a_stranger_leads_their_key(spark):
     alike, other = bytearray(b"a" * SIGNATURE), [bytearray(bytes([i]) * SIGNATURE) for i in range(5)]
     led_by = {strangers: [(i, other[i], [7]) for i in range(strangers)] + [(8, alike, [7]), (9, alike, [7])] for strangers in (1, 2, 5)}

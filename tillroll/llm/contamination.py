@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 import ahocorasick
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.llm.tables import ship_library
+from tillroll.llm.tables import free_name, ship_library
 
 CONTAMINATION = T.StructType([
     T.StructField("doc_id", T.LongType()),
@@ -135,6 +135,30 @@ def _benchmark_parts(benchmark: DataFrame, part_chars: int) -> list:
     return [*parts, context.broadcast(part)] if part or not parts else parts
 
 
+def _search(parts: list, window_words: int) -> Callable[[], Callable]:
+    """For each task, a function that gives the word counts, hit word ranges and found item ids of texts."""
+
+    def start() -> Callable[[pa.Array], tuple[list[int], list[list[tuple[int, int]]], list[set]]]:
+        finder = PassageFinder(parts[0].value, window_words) if len(parts) == 1 else None
+
+        def find(texts: pa.Array) -> tuple[list[int], list[list[tuple[int, int]]], list[set]]:
+            hits: list[tuple[list, set]] = [([], set()) for _ in texts]
+            counts = [0] * len(texts)
+            for part in parts:
+                current = finder or PassageFinder(part.value, window_words)
+                for row, text in enumerate(texts):
+                    words = normal_words(text.as_py())
+                    counts[row] = len(words)
+                    ranges, found = current.scan(words)
+                    hits[row][0].extend(ranges)
+                    hits[row][1].update(current.items[i][0] for i in found)
+            return counts, [merged(r) for r, _ in hits], [ids for _, ids in hits]
+
+        return find
+
+    return start
+
+
 def find_benchmark_passages(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 13, part_chars: int = 64_000_000
 ) -> DataFrame:
@@ -148,28 +172,18 @@ def find_benchmark_passages(
     is searched in parts, one automaton in memory at a time.
     """
     ship_library()
-    parts = _benchmark_parts(benchmark, part_chars)
+    search = _search(_benchmark_parts(benchmark, part_chars), window_words)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = PassageFinder(parts[0].value, window_words) if len(parts) == 1 else None
+        find = search()
         for batch in batches:
             texts = batch.column(1)
-            hits: list[tuple[list, set]] = [([], set()) for _ in texts]
-            counts = [0] * len(texts)
-            for part in parts:
-                current = finder or PassageFinder(part.value, window_words)
-                for row, text in enumerate(texts):
-                    words = normal_words(text.as_py())
-                    counts[row] = len(words)
-                    ranges, found = current.scan(words)
-                    hits[row][0].extend(ranges)
-                    hits[row][1].update(current.items[i][0] for i in found)
-            ranges = [merged(r) for r, _ in hits]
+            counts, ranges, ids = find(texts)
             columns = [
                 batch.column(0),
                 counts,
                 [sum(end - start for start, end in r) for r in ranges],
-                [sorted(i for i in ids if i is not None) for _, ids in hits],
+                [sorted(i for i in found if i is not None) for found in ids],
                 [_positions(text.as_py(), r) if r else [] for text, r in zip(texts, ranges)],
             ]
             types = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()),
@@ -186,8 +200,21 @@ def is_contaminated(n_hit: str = "n_hit", n_words: str = "n_words", percent: int
     return (F.col(n_hit) > 0) & (F.col(n_hit) * 100 >= F.col(n_words) * percent)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 13, percent: int = 5) -> DataFrame:
-    """Rows of `docs` that are not contaminated, columns unchanged. Rows without a doc_id stay."""
-    found = find_benchmark_passages(docs, benchmark, window_words).filter(is_contaminated(percent=percent))
-    contaminated = found.select(F.col("doc_id").alias("contaminated_doc_id")).distinct()
-    return docs.join(contaminated, docs["doc_id"] == contaminated["contaminated_doc_id"], "left_anti")
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 13, percent: int = 5, part_chars: int = 64_000_000
+) -> DataFrame:
+    """Rows of `docs` whose own text is not contaminated, columns unchanged. Ids play no part."""
+    ship_library()
+    search = _search(_benchmark_parts(benchmark, part_chars), window_words)
+
+    @F.arrow_udf("n_words long, n_hit long")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        find = search()
+        for texts in batches:
+            words, ranges, _ = find(texts)
+            hit = [sum(end - start for start, end in r) for r in ranges]
+            yield pa.StructArray.from_arrays([pa.array(words, pa.int64()), pa.array(hit, pa.int64())], ["n_words", "n_hit"])
+
+    found = free_name(docs, "found")
+    counted = docs.withColumn(found, count("text"))
+    return counted.filter(~is_contaminated(f"{found}.n_hit", f"{found}.n_words", percent)).drop(found)

@@ -390,8 +390,15 @@ def _links_across_blocks(split: DataFrame, links: DataFrame, link) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """`docs` with one document of each near-duplicate group, the one with the smallest doc_id; columns unchanged.
 
-    Rows without a doc_id stay. Rows that repeat the kept doc_id stay, too.
+    Rows without a doc_id stay. Of rows that repeat a kept doc_id and its text, one
+    stays. All rows of a dropped doc_id go, also where their texts differ.
     """
-    groups = near_duplicate_groups(docs, shingle_words, percent)
-    copies = groups.filter("NOT kept").select(F.col("doc_id").alias("copy_doc_id")).distinct()
-    return docs.join(copies, docs["doc_id"] == copies["copy_doc_id"], "left_anti")
+    groups = near_duplicate_groups(docs, shingle_words, percent).filter("doc_id IS NOT NULL")
+    ids = groups.groupBy(F.col("doc_id").alias("listed_doc_id")).agg(F.min("kept").alias("is_kept"), F.count("*").alias("n_rows"))
+    listed = stored(ids.filter("NOT is_kept OR n_rows > 1"), "copies")
+    is_listed = docs["doc_id"] == listed["listed_doc_id"]
+    single = docs.join(listed, is_listed, "left_anti")
+    repeated = listed.filter("is_kept")
+    if repeated.isEmpty():
+        return single
+    return single.union(docs.join(repeated, is_listed, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -197,7 +197,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
-    """Rows of `docs` that score below `threshold`, columns unchanged. Rows without a doc_id stay."""
-    toxic = score_toxicity(docs, model).filter(F.col("score") >= threshold)
-    toxic = toxic.select(F.col("doc_id").alias("toxic_doc_id")).distinct()
-    return docs.join(toxic, docs["doc_id"] == toxic["toxic_doc_id"], "left_anti")
+    """Rows of `docs` whose own text scores below `threshold`, columns unchanged. Ids play no part."""
+    ship_library()
+
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        matcher = Matcher(model)
+        for texts in batches:
+            features = [matcher.features(text.as_py() or "")[0] for text in texts]
+            yield pa.array(probability(np.array(features).reshape(-1, 2), np.array(model.weights)))
+
+    return docs.filter(score("text") < threshold)
