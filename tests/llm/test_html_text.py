@@ -25,6 +25,7 @@ def test_density_finds_the_article_without_landmarks():
     (None, ""), ("", ""), ("<p>", ""), ("a < b", "a < b"), ("<div><p>x<p>y", "x\n\ny"), ("<p>cut &am", "cut &am"),
     ("<article><ul><li>a<li>b</ul></article>", "a\n\nb"), ("<p>x</p><script>var a = 1", "x"),
     ("<article class='no-sidebar'><p>kept</p></article>", "kept"), ("<article><p hidden>no</p><p>yes</p></article>", "yes"),
+    ("<p>a<svg class='x>y' /> b</p><p>c</p>", "a b\n\nc"), ("<p>a<svg/>b<svg><path d='1'/><text>no</text></svg>c</p>", "abc"),
 ])
 def test_odd_pages(page, text):
     assert main_text(page) == text

@@ -60,6 +60,7 @@ SITE_HEADERS = frozenset(("header", "site-header", "page-header", "top-header"))
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg\b(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
     r"|<(?P<raw>script|style|noscript|template|iframe|textarea|title|svg|object)\b.*?(?:</(?P=raw)\b[^>]*(?:>|\Z)|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?:>|\Z)|[^>]*+(?:>|\Z))"
     r"|<[!?/][^>]*(?:>|\Z)",
