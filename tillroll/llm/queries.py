@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.contamination import find_benchmark_passages, is_contaminated
+from tillroll.llm.exact_copies import exact_copy_groups
 from tillroll.llm.html_text import extract_main_text
+from tillroll.llm.importance import draw_like_target
 from tillroll.llm.near_duplicates import near_duplicate_groups
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.quality_rules import judge_quality
 from tillroll.llm.site_lines import drop_boilerplate_lines
 from tillroll.llm.text_quality import fit_quality, score_quality
+from tillroll.llm.token_alignment import align_tokens, with_link_support
 from tillroll.llm.toxicity import fit_toxicity, score_toxicity
 from tillroll.llm.web_archive import read_records, write_archives
 from tillroll.sources.tables import read_table
@@ -25,8 +28,8 @@ from tillroll.sources.tables import read_table
 ACCEPTED = 0.7
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def id_fold(folds: int) -> Column:
@@ -94,3 +97,24 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and the rule-based verdict of every document."""
     return judge_quality(read_table(spark, folder, "documents"), site="source")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble those of the benchmark."""
+    docs, benchmark = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    drawn = draw_like_target(docs, benchmark, percent=10, run_words=1, buckets=10_000, min_words=20, seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual their pairs are."""
+    aligned = align_tokens(
+        read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    )
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return with_link_support(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def document_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of equal texts of every document, the largest doc_id staying."""
+    return exact_copy_groups(read_table(spark, folder, "documents"), keep="largest")
