@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.tables import stored
 
+FILTER_BUCKETS = 1_000_000  # bounds what is broadcast; with far more groups than this, all texts are shuffled
 NO_ID = {"largest": -(2**63), "smallest": 2**63 - 1}
 
 
@@ -48,8 +49,10 @@ def exact_copy_groups(docs: DataFrame, keep: str = "smallest", content_hash: Cal
     )
     copies = stored(_groups(rows, keep, "content").filter("group_size > 1"), "copy-groups")
 
-    # Bytes are compared by counting the different texts of each hash.
-    shared = hashed.join(copies.select("content"), "content", "left_semi")
+    # Bytes are compared by counting the different texts of each hash. Most texts have no copy
+    # and stay where they are: a list of the buckets in which shared hashes lie tells them apart.
+    bucket = F.pmod(F.xxhash64("content"), F.lit(FILTER_BUCKETS)).alias("bucket")
+    shared = hashed.select("*", bucket).join(F.broadcast(copies.select(bucket).distinct()), "bucket", "left_semi")
     collided = stored(
         shared.select("content", "folded").distinct().groupBy("content").count().filter("count > 1").select("content"), "collisions"
     )
