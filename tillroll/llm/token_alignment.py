@@ -33,7 +33,8 @@ ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups
 _AT_SPACES = r"(?<=\S)(?=[ \n]\S)"
 _AT_STOPS = r"(?<=[A-Za-z])(?=[,.])"
 _CHUNKS_AT_ONCE = 50_000
-_CACHED_CHUNKS = 400_000  # about 120 MB
+_CACHED_CHUNKS = 250_000  # about 50 MB
+_OF_B = 2**30
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -63,13 +64,13 @@ def align(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 class Aligner:
-    """Aligns texts. Remembers the tokens of chunks: (ids of a, ids of b), or None if a tokenizer changes the bytes."""
+    """Aligns texts. Remembers the tokens of chunks: ids of a, then marked ids of b; None if a tokenizer changes the bytes."""
 
     def __init__(self, byte_bpe: str, piece_bpe: bytes):
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
-        self.known: dict[str, tuple[bytes, bytes] | None] = {}
+        self.known: dict[str, bytes | None] = {}
         self.a = Tokenizer.from_str(byte_bpe)
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=piece_bpe)
@@ -104,11 +105,11 @@ class Aligner:
         # The second tokenizer counts from the text without the space that it adds.
         a_cuts = np.searchsorted([end for _, end in found.offsets], ends, "right").tolist()
         b_cuts = np.searchsorted([end for _, end in mapped["offsets"]], ends - 1, "right").tolist()
-        a_ids, b_ids = np.array(a, "<i4").tobytes(), np.array(b, "<i4").tobytes()
+        a_ids, b_ids = np.array(a, "<i4").tobytes(), (np.array(b, "<i4") + _OF_B).tobytes()
         a_at = b_at = 0
         for chunk, text, a_end, b_end in zip(chunks, texts, a_cuts, b_cuts):
             added = len(text) > len(chunk)
-            self.known[chunk] = a_ids[4 * (a_at + added) : 4 * a_end], b_ids[4 * (b_at + added) : 4 * b_end]
+            self.known[chunk] = a_ids[4 * (a_at + added) : 4 * a_end] + b_ids[4 * (b_at + added) : 4 * b_end]
             a_at, b_at = a_end, b_end
 
     def part(self, chunks: list[str]) -> tuple[int, int, int, int, str, bytes] | None:
@@ -120,7 +121,8 @@ class Aligner:
         tokens = [self.known[chunk] for chunk in chunks]
         if None in tokens:
             return None
-        a, b = (np.frombuffer(b"".join(ids), "<i4") for ids in zip(*tokens))
+        ids = np.frombuffer(b"".join(tokens), "<i4")
+        a, b = ids[ids < _OF_B], ids[ids >= _OF_B] - _OF_B
         a_last, b_last, a_linked, b_linked = align(np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b]))
         links = a[a_linked].astype("<i8") << 32 | b[b_linked]
 
@@ -166,8 +168,8 @@ def align_tokens(docs: DataFrame, byte_bpe_file: str, piece_bpe_file: str) -> Da
             memory.value["aligner"] = Aligner(byte_bpe, piece_bpe)
         aligner = memory.value["aligner"]
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
+            for at in range(0, len(batch), 200):
+                part = batch.slice(at, 200)
                 *counts, groups, links = zip(*(aligner.whole(text.as_py()) for text in part.column(1)))
                 columns = [*(pa.array(c, pa.int64()) for c in counts), pa.array(groups, pa.string()), pa.array(links, pa.binary())]
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns], names)
