@@ -43,7 +43,8 @@ PACKED = T.StructType([*PIECES, T.StructField("sequence_id", T.LongType()), T.St
 # Letters that lower-case to one letter each, then ASCII punctuation but the apostrophe.
 _WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 _CACHED_CHARS = 64
-_CACHED_WORDS = 1_000_000
+_CACHED_BYTES = 32 << 20
+_ENTRY_BYTES = 150  # of a remembered word, besides its letters and ids
 
 
 class WordIds(dict):
@@ -56,6 +57,7 @@ class WordIds(dict):
     def __init__(self, tokenizer):
         super().__init__({"": b""})
         self.tokenizer = tokenizer
+        self.room = _CACHED_BYTES
 
     def __missing__(self, chunk: str) -> bytes:
         word = _WORD.fullmatch(chunk)
@@ -65,8 +67,9 @@ class WordIds(dict):
             ids = self[lower]
         else:
             ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(chunk) <= _CACHED_CHARS and len(self) < _CACHED_WORDS:
+        if len(chunk) <= _CACHED_CHARS and self.room > 0:
             self[chunk] = ids
+            self.room -= _ENTRY_BYTES + len(chunk) + len(ids)
         return ids
 
     def of(self, text: str) -> bytes:
@@ -85,6 +88,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = 40
         from tokenizers import Tokenizer
 
         if "words" not in memory.value:
+            # What earlier jobs left free in this worker goes back to the machine.
+            pa.default_memory_pool().release_unused()
             memory.value["words"] = WordIds(Tokenizer.from_str(vocabulary))
         words = memory.value["words"]
         for batch in batches:
