@@ -14,6 +14,16 @@ def test_article_without_its_surroundings():
     assert main_text(page) == "Tea & cake\n\nFirst paragraph of the article.\n\nSecond one, with a link."
 
 
+@pytest.mark.parametrize("frame", [
+    "<form id='aspnetForm'>{}</form>", "<div class='content-sidebar-wrap'><main>{}</main></div>", "<div class='layout sidebar-right'>{}</div>",
+])
+def test_a_frame_around_the_article_is_not_furniture(frame):
+    around = "<nav><a href='/'>menu</a></nav>", "<div class='sidebar'>more</div><form><p>sign up</p></form><div id='comments'><p>mine</p></div>"
+    page = frame.format(f"{around[0]}<div>{ARTICLE}</div>{around[1]}")
+    text = main_text(f"<body><div class='cookie-banner'><h1>Cookies</h1> ok?</div>{page}<footer>end</footer></body>")
+    assert text == "Tea & cake\n\nFirst paragraph of the article.\n\nSecond one, with a link."
+
+
 def test_density_finds_the_article_without_landmarks():
     links = "".join(f"<li><a href='/{i}'>link {i}</a></li>" for i in range(30))
     page = f"<body><div><ul>{links}</ul></div><div class='x'>{ARTICLE}<p>{'More words here. ' * 20}</p></div></body>"

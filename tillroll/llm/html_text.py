@@ -38,7 +38,7 @@ BLOCKS = frozenset(
     " table tbody tfoot thead tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-NOT_ARTICLE = frozenset("aside button dialog footer form head menu nav select".split())
+NOT_ARTICLE = frozenset("aside button dialog footer head menu nav select".split())
 LANDMARKS = frozenset(("article", "main"))
 # An element that opens closes an open element of these kinds, looking no further up than the second set.
 CLOSES = {
@@ -56,6 +56,8 @@ NOT_ARTICLE_NAMES = frozenset(
     " footer masthead menu modal nav navbar navigation newsletter notice popup promo promotion related replies share"
     " sharing sidebar signup social sponsor sponsored subscribe".split()
 )
+# Names that are never given to an element around the article.
+READERS_OR_LINKS = frozenset("breadcrumb breadcrumbs comment comments disqus related replies".split())
 SITE_HEADERS = frozenset(("header", "site-header", "page-header", "top-header"))
 
 _TOKEN = re.compile(
@@ -70,21 +72,29 @@ _ATTRIBUTE = re.compile(r"([a-z-]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)
 _NAME = re.compile(r"[a-z]+", re.IGNORECASE)
 
 
-def _is_not_article(tag: str, attributes: str, in_article: bool) -> bool:
+def _is_not_article(tag: str, attributes: str, in_article: bool) -> bool | None:
+    """Whether an element is something else than the article; None if it looks so, but may also be a frame around all."""
     if tag in NOT_ARTICLE or (tag == "header" and not in_article):
         return True
-    if len(attributes) < 4 or tag in LANDMARKS and "comment" not in attributes.lower() or tag in ("html", "body"):
+    if len(attributes) < 4:
+        return None if tag == "form" else False
+    if tag in LANDMARKS and "comment" not in attributes.lower() or tag in ("html", "body"):
         return False
     values = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTE.finditer(attributes)}
     if values.get("role") in NOT_ARTICLE_ROLES or values.get("aria-hidden") == "true":
         return True
     if re.search(r"display\s*:\s*none", values.get("style", "")) or re.search(r"\shidden(?=[\s/>=]|$)", attributes):
         return True
+    looks_so = tag == "form"
     for name in f"{values.get('class', '')} {values.get('id', '')}".split():
         words = _NAME.findall(name)
-        if name in SITE_HEADERS or not {"has", "no", "with", "without"} & set(words) and NOT_ARTICLE_NAMES & set(words):
+        if name in SITE_HEADERS:
             return True
-    return False
+        if not {"has", "no", "with", "without"} & set(words) and NOT_ARTICLE_NAMES & set(words):
+            if READERS_OR_LINKS & set(words):
+                return True
+            looks_so = True
+    return None if looks_so else False
 
 
 class _Page:
@@ -92,6 +102,7 @@ class _Page:
 
     def __init__(self, source: str):
         self.parent, self.tag, self.dropped = [-1], ["html"], [False]
+        self._frames: list[int] = []
         self.pieces: list[tuple[int, int, str]] = []
         self._open, self._names, self._block = [0], Counter(html=1), 0
         at = 0
@@ -102,11 +113,35 @@ class _Page:
             if m["tag"]:
                 (self._close if m["end"] else self._start)(m["tag"].lower(), m["attributes"])
         self._text(source[at:])
+        self._drop()
 
     def _text(self, text: str) -> None:
-        if text and not self.dropped[self._open[-1]]:
+        if text:
             self.pieces.append((self._open[-1], self._block, text))
 
+    def _drop(self) -> None:
+        """Settle which nodes are dropped, with all that they hold, and remove their text.
+
+        An element that looks like a form or sidebar stays if the page's `main` is in
+        it, or an `article` or `h1` along with most of the page's text outside links.
+        """
+        if self._frames:
+            chars = [0] * len(self.tag)
+            has_main, has_title = [tag == "main" for tag in self.tag], [tag in ("article", "h1") for tag in self.tag]
+            for node, _, text in self.pieces:
+                chars[node] += len(text.strip())
+            for node in range(len(self.tag) - 1, 0, -1):
+                up = self.parent[node]
+                has_main[up] |= has_main[node]
+                has_title[up] |= has_title[node]
+                if self.tag[node] != "a":
+                    chars[up] += chars[node]
+            for node in self._frames:
+                self.dropped[node] = not (has_main[node] or has_title[node] and 2 * chars[node] > chars[0])
+        for node in range(1, len(self.tag)):
+            self.dropped[node] |= self.dropped[self.parent[node]]
+        self.pieces = [piece for piece in self.pieces if not self.dropped[piece[0]]]
+
     def _pop_to(self, tags: tuple[str, ...], stop: tuple[str, ...] | frozenset[str]) -> None:
         """Close the nearest open element of `tags`, unless one of `stop` lies nearer."""
         if not any(self._names[tag] for tag in tags):
@@ -131,7 +166,10 @@ class _Page:
         self.parent.append(up)
         self.tag.append(tag)
         in_article = any(self._names[x] for x in LANDMARKS)
-        self.dropped.append(self.dropped[up] or _is_not_article(tag, attributes, in_article))
+        other = _is_not_article(tag, attributes, in_article)
+        self.dropped.append(bool(other))
+        if other is None:
+            self._frames.append(node)
         if tag in VOID:
             self._text(" ")
         else:
