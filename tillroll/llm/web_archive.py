@@ -202,6 +202,8 @@ def read_records(index: DataFrame, max_gap: int = 64 << 10, max_bytes: int = 8 <
                     rows = [parse_record(gzip.decompress(data[at - start : at - start + size])) for at, size in group]
                     yield _batch(rows, RECORDS)
 
-    stretch = F.floor(F.col("offset") / (4 * max_bytes))
+    # The index is small, so the number of tasks follows the bytes that it points to.
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // (2 * max_bytes)
+    stretch = F.floor(F.col("offset") / (2 * max_bytes))
     placed = index.select("archive", "offset", "length").withColumn("stretch", stretch)
-    return placed.repartition("archive", "stretch").sortWithinPartitions("archive", "offset").drop("stretch").mapInArrow(read, RECORDS)
+    return placed.repartition(tasks, "archive", "stretch").sortWithinPartitions("archive", "offset").drop("stretch").mapInArrow(read, RECORDS)
