@@ -5,7 +5,7 @@ import pytest
 
 from tillroll.llm.components import connected_components
 from tillroll.llm.near_duplicates import (
-    SIGNATURE, _candidate_clusters, drop_near_duplicates, fewest_equal, near_duplicate_groups, sketch, survivors,
+    SIGNATURE, Shingler, _candidate_clusters, drop_near_duplicates, fewest_equal, near_duplicate_groups, sketch, survivors,
 )
 
 
@@ -85,3 +85,9 @@ def test_components_of_long_paths(spark):
     links = [(i, i + 1) for i in range(0, 60)] + [(100, 101), (101, 100), (7, 7)]
     got = {tuple(r) for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {(i, 0) for i in range(61)} | {(100, 100), (101, 100)}
+
+
+def test_a_null_character_belongs_to_its_word():
+    shingler = Shingler(1)
+    assert len(shingler.word_hashes("a\x00b c\x0bd")) == 3
+    assert len(set(shingler.word_hashes("a\x00b ab a\x00 a").tolist())) == 4

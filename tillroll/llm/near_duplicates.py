@@ -49,8 +49,9 @@ SKETCH = T.StructType([
 ])
 LINKS = "a long, b long"
 
-# Bytes with A-Z in lower case and white space as 0, and a random 64-bit value for each byte.
-_FOLD = bytes(0 if b in b" \t\n\x0b\x0c\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
+# Bytes with A-Z in lower case and white space as a byte that UTF-8 never uses.
+_SPACE = 255
+_FOLD = bytes(_SPACE if b in b" \t\n\x0b\x0c\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 _SEGMENT = 1 << 20
 
 
@@ -83,12 +84,12 @@ class Shingler:
         data = (text or "").encode().translate(_FOLD)
         hashes, at = [], 0
         while at < len(data):
-            end = data.find(0, at + _SEGMENT) if len(data) - at > _SEGMENT else -1
+            end = data.find(_SPACE, at + _SEGMENT) if len(data) - at > _SEGMENT else -1
             end = len(data) if end < 0 else end
             part = np.frombuffer(data, np.uint8, end - at, at)
             if len(part) > len(self.powers):
                 self._reach(max(len(part), 2 * len(self.powers)))
-            is_word = np.concatenate([[False], part != 0, [False]])
+            is_word = np.concatenate([[False], part != _SPACE, [False]])
             edges = np.flatnonzero(is_word[1:] != is_word[:-1])
             sums = np.zeros(len(part) + 1, np.uint64)
             np.cumsum(self.values[part] * self.powers[: len(part)], out=sums[1:])
