@@ -319,7 +319,10 @@ def near_duplicate_groups(
     sketches = stored(sketch(docs, shingle_words, threshold, miss_probability), "sketches")
     sets = sketches.filter("set_key IS NOT NULL AND doc_id IS NOT NULL")
     firsts = stored(sets.groupBy("set_key").agg(F.min("doc_id").alias("first")), "distinct-sets")
-    distinct = sets.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # Read several times while candidates are searched.
+    distinct = stored(
+        sets.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "distinct-sketches"
+    )
     clusters = stored(_candidate_clusters(distinct, SIGNATURE // 3), "clusters")
 
     # A large cluster is split into blocks; small ones share blocks, as comparing strangers costs little.
