@@ -7,6 +7,7 @@ import pytest
 from tillroll.operators.cleaning import clean_transactions, rejected_lines
 from tillroll.operators.revenue import mrr_monthly
 from tillroll.plans.warehouse_job import build_warehouse
+from tillroll.streaming.feed import current_fact_lines
 from tillroll.streaming.history import merge_arrivals, store_export_fact
 
 COLUMNS = ("InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country")
@@ -55,3 +56,14 @@ def test_correction_that_empties_a_month(spark, tmp_path):
         merged = merge_arrivals(path, arrivals, at + dt.timedelta(days=days))
     months = sorted(r["invoice_month"].month for r in merged.collect())
     assert months == [2, 5]
+
+
+def test_a_rejected_delivery_beyond_int_does_not_stop_the_feed(spark):
+    at = dt.datetime(2023, 3, 1)
+    # Made-up deliveries: a cancellation and an anonymous line with numbers beyond 32 bits, and a good line.
+    feed = [(1, at, 1, *line(InvoiceNo="C1", Quantity="-3000000000")), (2, at, 1, *line(Quantity="0", CustomerID="3000000000")),
+            (3, at, 1, *line(InvoiceNo="3"))]
+    schema = f"seq long, arrived_at timestamp_ntz, line_no int, {SCHEMA}"
+    assert [r["invoice_no"] for r in current_fact_lines(spark.createDataFrame(feed, schema)).collect()] == ["3"]
+    with pytest.raises(Exception, match="OVERFLOW"):
+        current_fact_lines(spark.createDataFrame([(4, at, 1, *line(CustomerID="3000000000"))], schema)).collect()

@@ -26,7 +26,7 @@ RFM_REFERENCE_DATE = dt.date(2023, 12, 10)
 
 
 def retail_raw(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw export lines, spread over the cluster's cores when the files are coarse."""
+    """Raw export lines as stored."""
     return read_table(spark, folder, RETAIL_LINES)
 
 
@@ -338,6 +338,16 @@ def build_warehouse(
     return _build(retail_raw(spark, folder), warehouse_dir or run_dir(spark, "warehouse"), skip_if_exists).fact
 
 
+def export_stored_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the export into a warehouse, then export its metric views from a session that only knows the location."""
+    from tillroll.plans.metric_export import export_metrics
+    from tillroll.sources.loads import Warehouse
+
+    base = run_dir(spark, "metric_export")
+    Warehouse(spark, f"{base}/warehouse").load(retail_raw(spark, folder))
+    return export_metrics(spark.newSession(), f"{base}/warehouse", f"{base}/exported")
+
+
 def register_metric_views(spark: SparkSession, folder: str, mode: str = retention.CALENDAR, fact_path: str | None = None) -> DataFrame:
     from tillroll.plans.views import register_metric_views as _register, view_row_counts
 

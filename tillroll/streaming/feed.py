@@ -25,6 +25,9 @@ VERSION_COLUMNS = (*FEED_FACT_COLUMNS, "arrived_at", "passes")
 def deliveries(arrivals: DataFrame) -> DataFrame:
     """Every delivery parsed into fact columns, with its line key, `seq`, arrival and `passes`."""
     parsed = parse_lines(arrivals)
+    # A rejected delivery has no numbers, so that one beyond 32 bits can't stop the feed.
+    passes = F.col("_reason").isNull()
+    parsed = parsed.withColumns({c: F.when(passes, F.col(c)) for c in ("_quantity", "_customer_id")})
     return parsed.select(
         *fact_columns(),
         F.col("line_no"),
