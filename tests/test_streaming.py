@@ -1,14 +1,16 @@
 """The feed upsert stream: batch-size independence, late older versions, restart from checkpoint."""
 
+import datetime as dt
 import os
 import shutil
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from test_storage_safety import SCHEMA, line
 
 from tillroll.streaming.feed import current_fact_lines
-from tillroll.streaming.upsert import current_lines, run_upsert
+from tillroll.streaming.upsert import current_lines, daily_revenue, run_late_cut, run_upsert
 
 
 def rows_of(df):
@@ -56,6 +58,23 @@ def test_result_independent_of_batches_and_order(spark, arrivals, parts, reverse
     assert monthly == pytest.approx(exact)
 
 
+def test_a_closed_day_keeps_its_delivery(spark, tmp_path):
+    def delivery(seq, day, invoice, dated, quantity):
+        return (seq, dt.datetime(2023, 1, day), 1, *line(InvoiceNo=invoice, InvoiceDate=f"2023-01-{dated:02} 10:00:00", Quantity=quantity))
+
+    # Made-up deliveries. a: replaced within 7 days, by another day's. b: sent again when its day is closed. c: too late.
+    feed = [delivery(1, 2, "a", 1, "1"), delivery(2, 8, "a", 3, "2"), delivery(3, 2, "b", 1, "4"), delivery(4, 21, "b", 20, "8"),
+            delivery(5, 20, "c", 2, "16"), delivery(6, 8, "d", 7, "1"), delivery(7, 9, "d", 7, "0")]
+    schema = f"seq long, arrived_at timestamp_ntz, line_no int, {SCHEMA}"
+    for row in feed:
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
+    for per_trigger in (None, 2):
+        base = tmp_path / str(per_trigger)
+        out = run_late_cut(spark, str(tmp_path / "feed"), f"{base}/tables", f"{base}/checkpoint", max_files_per_trigger=per_trigger)
+        found = {r["invoice_date"].day: (r["revenue"], r["lines"]) for r in daily_revenue(spark.read.parquet(out)).collect()}
+        assert found == {1: (14.0, 1), 3: (7.0, 1), 20: (28.0, 1)}
+
+
 def test_restart_from_checkpoint_loses_and_repeats_nothing(spark, arrivals):
     expected = rows_of(current_fact_lines(arrivals))
     folder = tempfile.mkdtemp(prefix="feed-", dir="/tmp")

@@ -453,9 +453,9 @@ def stream_daily_revenue_late_cut(spark: SparkSession, folder: str, bound_days:
     from tillroll.streaming.upsert import daily_revenue, run_late_cut
 
     base = run_dir(spark, "feed_late_cut")
-    versions = run_late_cut(spark, folder, f"{base}/tables", f"{base}/checkpoint",
-                            file_pattern="line_arrivals.parquet", bound_days=bound_days)
-    return daily_revenue(spark.read.parquet(versions))
+    on_time = run_late_cut(spark, folder, f"{base}/tables", f"{base}/checkpoint",
+                           file_pattern="line_arrivals.parquet", bound_days=bound_days)
+    return daily_revenue(spark.read.parquet(on_time), bound_days)
 
 
 def merge_arrivals_into_fact(

@@ -31,7 +31,8 @@ FEED_DAILY_REVENUE_LATE_CUT_SQL = f"""WITH p AS ({PARSED_ARRIVALS_SQL}),
 on_time AS (SELECT * FROM p WHERE _invoice_timestamp IS NOT NULL
                               AND arrived_at <= _invoice_timestamp + INTERVAL 7 DAY),
 cur AS (SELECT * FROM on_time
-        QUALIFY row_number() OVER (PARTITION BY _invoice_no, line_no ORDER BY seq DESC) = 1)
+        QUALIFY coalesce(lead(arrived_at) OVER (PARTITION BY _invoice_no, line_no ORDER BY seq)
+                         > _invoice_timestamp + INTERVAL 7 DAY, true))
 SELECT CAST(_invoice_timestamp AS DATE) AS invoice_date, {money_total('_quantity * _unit_price')} AS revenue,
        count(*) AS lines
 FROM cur WHERE _reason IS NULL GROUP BY 1"""

@@ -28,7 +28,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -156,42 +156,28 @@ def run_upsert(spark: SparkSession, source_dir: str, target_dir: str, checkpoint
 
 # --- daily revenue with a lateness bound ---------------------------------------
 
-def late_cut_versions(stream: DataFrame, bound_days: int = 7) -> DataFrame:
-    """Current version per line and event day among deliveries at most `bound_days` late.
+def on_time_deliveries(stream: DataFrame, bound_days: int = 7) -> DataFrame:
+    """Deliveries that arrived at most `bound_days` after their invoice time; others and unreadable dates are ignored.
 
-    Deliveries arriving more than the bound after their invoice time (or with an
-    unreadable date) are ignored. The event time is the invoice time, capped at
-    the arrival time so a mistyped future date cannot push the watermark ahead.
-    The watermark lets Spark drop the state of a day once no on-time delivery
-    for it can arrive any more.
+    Each delivery is judged by itself, so the stream keeps no state for any day.
     """
-    d = deliveries(stream)
     bound = F.make_dt_interval(F.lit(bound_days))
-    on_time = d.filter(F.col("invoice_timestamp").isNotNull()
-                       & (F.col("arrived_at") <= F.col("invoice_timestamp") + bound))
-    event = F.least("invoice_timestamp", "arrived_at").cast("timestamp")
-    return (
-        on_time.withColumn("event_time", event)
-        .withWatermark("event_time", f"{bound_days} days")
-        .groupBy(*LINE_KEY, F.window("event_time", "1 day"))
-        .agg(F.max_by(F.struct("seq", F.to_date("invoice_timestamp").alias("invoice_date"),
-                               "line_revenue", "passes"), "seq").alias("v"))
-        .select(*LINE_KEY, "v.*")
-    )
+    return deliveries(stream).filter(F.col("arrived_at") <= F.col("invoice_timestamp") + bound).select(
+        *LINE_KEY, "seq", "arrived_at", "invoice_timestamp", "line_revenue", "passes")
 
 
 def run_late_cut(spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str,
                  file_pattern: str = "*.parquet", bound_days: int = 7,
                  max_files_per_trigger: int | None = None) -> str:
-    """Stream on-time line versions into `<target_dir>/versions/batch_id=N`; returns that folder."""
-    out = f"{target_dir}/versions"
+    """Stream on-time deliveries into `<target_dir>/on_time/batch_id=N`; returns that folder."""
+    out = f"{target_dir}/on_time"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     query = (
-        late_cut_versions(feed_stream(spark, source_dir, file_pattern, max_files_per_trigger), bound_days)
-        .writeStream.outputMode("update").foreachBatch(sink)
+        on_time_deliveries(feed_stream(spark, source_dir, file_pattern, max_files_per_trigger), bound_days)
+        .writeStream.foreachBatch(sink)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -200,12 +186,18 @@ def run_late_cut(spark: SparkSession, source_dir: str, target_dir: str, checkpoi
     return out
 
 
-def daily_revenue(versions: DataFrame) -> DataFrame:
-    """Revenue and lines per invoice day from logged versions: newest `seq` per line, passing only."""
-    latest = versions.groupBy(*LINE_KEY).agg(
-        F.max_by(F.struct("invoice_date", "line_revenue", "passes"), "seq").alias("v"))
+def daily_revenue(on_time: DataFrame, bound_days: int = 7) -> DataFrame:
+    """Revenue and lines per invoice day from on-time deliveries, passing ones only.
+
+    A delivery is replaced by the line's next one, whatever its day, if that arrives
+    at most `bound_days` after the invoice time of the one replaced. After that the
+    day is closed, and both count.
+    """
+    next_arrival = F.lead("arrived_at").over(Window.partitionBy(*LINE_KEY).orderBy("seq"))
+    closed = next_arrival > F.col("invoice_timestamp") + F.make_dt_interval(F.lit(bound_days))
     return (
-        latest.filter("v.passes")
-        .groupBy(F.col("v.invoice_date").alias("invoice_date"))
-        .agg(as_double(money_sum("v.line_revenue")).alias("revenue"), F.count(F.lit(1)).alias("lines"))
+        on_time.withColumn("stands", F.coalesce(closed, F.lit(True)))
+        .filter("stands AND passes")
+        .groupBy(F.to_date("invoice_timestamp").alias("invoice_date"))
+        .agg(as_double(money_sum("line_revenue")).alias("revenue"), F.count(F.lit(1)).alias("lines"))
     )
