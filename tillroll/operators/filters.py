@@ -20,7 +20,8 @@ class ReportFilter:
 
     Any day selects its whole month. `countries` are matched exactly (case and
     spaces matter; a null country never matches); an empty list keeps every
-    country. A start after the end selects nothing. A missing bound is open.
+    country. A start in a later month than the end selects nothing; two dates in
+    one month select it, whichever comes first. A missing bound is open.
     """
 
     start_date: dt.date | None = None
