@@ -15,7 +15,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleaning, customers, filters, orders, products, quality, retention, revenue
+from tillroll.operators import cleaning, customers, filters, month_ranges, orders, products, quality, retention, revenue
 from tillroll.operators.filters import SAMPLE_FILTER, ReportFilter
 from tillroll.plans import report
 from tillroll.session import run_dir
@@ -88,6 +88,10 @@ def customer_monthly_active(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_monthly_active(retail_fact(spark, folder))
 
 
+def buyers_by_month_range(spark: SparkSession, folder: str) -> DataFrame:
+    return month_ranges.buyers_by_month_range(retail_fact(spark, folder))
+
+
 def customer_retention_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return retention.customer_retention_monthly(retail_fact(spark, folder))
 
