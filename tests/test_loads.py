@@ -3,6 +3,7 @@
 import pytest
 from test_storage_safety import SCHEMA, line
 
+from tillroll import jobs
 from tillroll.operators.cleaning import clean_transactions
 from tillroll.plans.metric_export import export_metrics
 from tillroll.plans.views import METRIC_VIEWS
@@ -45,3 +46,19 @@ def test_export_from_another_session(spark, tmp_path):
     assert [r["revenue"] for r in manifest.values() if r["revenue"] is not None] == [21.0] * 6
     for name, metric in METRIC_VIEWS.items():
         assert sorted(spark.read.parquet(f"{tmp_path}/out/{name}").collect()) == sorted(metric(clean_transactions(raw)).collect())
+
+
+def test_the_load_job_never_leaves_half_a_warehouse(spark, tmp_path):
+    def deliver(name, *lines):
+        spark.createDataFrame(lines, SCHEMA).write.parquet(f"{tmp_path}/{name}/retail_lines.parquet")
+        return f"{tmp_path}/{name}"
+
+    first, second = deliver("first", line()), deliver("second", line(), line(InvoiceNo="2"))
+    broken = deliver("broken", line(), line(CustomerID="3000000000"))  # made up to be beyond 32 bits
+    location = f"{tmp_path}/warehouse"
+    assert jobs.build_warehouse(spark, first, warehouse_dir=location).count() == 1
+    assert jobs.build_warehouse(spark, second, skip_if_exists=True, warehouse_dir=location).count() == 1
+    with pytest.raises(Exception, match="OVERFLOW"):
+        jobs.build_warehouse(spark, broken, warehouse_dir=location)
+    assert (Warehouse(spark, location).raw().count(), Warehouse(spark, location).fact().count()) == (1, 1)
+    assert jobs.build_warehouse(spark, second, warehouse_dir=location).count() == 2

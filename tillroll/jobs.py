@@ -12,6 +12,7 @@ unattended; pass your own to run it for a different report.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,8 @@ from tillroll.session import run_dir
 from tillroll.sources.columns import check_required_columns as _check_columns
 from tillroll.sources.tables import RETAIL_LINES, WORKBOOK_LINES, read_table
 
+log = logging.getLogger(__name__)
+
 RFM_REFERENCE_DATE = dt.date(2023, 12, 10)
 
 
@@ -336,10 +339,20 @@ def fact_month_sizes(spark: SparkSession, folder: str) -> DataFrame:
 def build_warehouse(
     spark: SparkSession, folder: str, skip_if_exists: bool = False, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Load the export into `warehouse_dir` (a new folder if not given) and return the fact table."""
-    from tillroll.plans.warehouse_job import build_warehouse as _build
+    """Load the export into the warehouse at `warehouse_dir` (a new one if not given) and return its fact table.
+
+    Readers of `sources.loads.Warehouse` get the load before until both tables of
+    this one are complete. With `skip_if_exists`, a complete load is returned and
+    nothing is written. Loads that this one replaces are logged, for their owner to delete.
+    """
+    from tillroll.sources.loads import Warehouse
 
-    return _build(retail_raw(spark, folder), warehouse_dir or run_dir(spark, "warehouse"), skip_if_exists).fact
+    warehouse = Warehouse(spark, warehouse_dir or run_dir(spark, "warehouse"))
+    if not (skip_if_exists and warehouse.loads()):
+        warehouse.load(retail_raw(spark, folder))
+        if replaced := warehouse.expire(keep=1):
+            log.info("no longer needed: %s", replaced)
+    return warehouse.fact()
 
 
 def export_stored_metrics(spark: SparkSession, folder: str) -> DataFrame:
