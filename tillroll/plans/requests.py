@@ -10,7 +10,10 @@ than filtering the fact lines once per request, the batch:
    months against the small table of months that have data;
 3. aggregates the fact lines per cell (and per customer, product or invoice
    where a KPI needs it), stores each aggregate, and derives every section from
-   these, so the number of sections doesn't change how often the lines are read.
+   these, so the number of sections doesn't change how often the lines are read;
+4. sums customers and products up over blocks of 1, 2, 4, 8 ... months as well. A
+   filter's range is a few such blocks, so the rows joined for it grow with the
+   logarithm of its months.
 
 A filter listing countries joins on (month, country); an all-countries filter
 joins on month alone. Names are matched exactly; a list of names that match
@@ -36,6 +39,27 @@ from tillroll.session import cut_lineage
 DEFAULT_TOP_N = 10
 
 
+def month_number(month) -> F.Column:
+    """Months counted through all years."""
+    return F.year(month) * 12 + F.month(month) - 1
+
+
+def month_blocks(ranges: DataFrame, months: int) -> DataFrame:
+    """The fewest blocks that make up each range of month numbers `first` to `last`, as (..., level, block).
+
+    Block b of level k holds the 2**k months from b * 2**k on. No range may be
+    longer than `months`. A range that ends before it starts has no blocks.
+    """
+    levels = F.explode(F.sequence(F.lit(0), F.lit(max(months, 1).bit_length() - 1))).alias("level")
+    size = F.call_function("shiftleft", F.lit(1), F.col("level"))
+    inside = ranges.select("*", levels).select(
+        "*", F.ceil(F.col("first") / size).cast("int").alias("low"), (F.floor((F.col("last") + 1) / size) - 1).cast("int").alias("high"))
+    # Of the blocks inside the range, only the outer ones can be without a larger block around them that is inside too.
+    outer = F.array_compact(F.array(F.when(F.col("low") % 2 == 1, F.col("low")), F.when(F.col("high") % 2 == 0, F.col("high"))))
+    return inside.filter("low <= high").select(
+        *[c for c in ranges.columns if c not in ("first", "last")], "level", F.explode(F.array_distinct(outer)).alias("block"))
+
+
 class SalesCells:
     """The fact lines summed up by month and country, each aggregate stored when first used."""
 
@@ -71,6 +95,7 @@ class RequestBatch:
     requests: DataFrame   # request_id, filter_id, mode, top_n
     cells_all: DataFrame  # filter_id, invoice_month            (all-countries filters)
     cells_listed: DataFrame  # filter_id, invoice_month, country  (filters with a country list)
+    blocks: DataFrame     # filter_id, country_set, level, block
     sales: SalesCells
 
     def attach(self, agg: DataFrame) -> DataFrame:
@@ -79,6 +104,26 @@ class RequestBatch:
         listed = agg.join(self.cells_listed, ["invoice_month", "country"])
         return everywhere.unionByName(listed)
 
+    @cached_property
+    def _stored_blocks(self) -> DataFrame:
+        return cut_lineage(self.blocks)
+
+    def attach_blocks(self, agg: DataFrame) -> DataFrame:
+        """The same for sums over time: `rev` of the other columns, in blocks of months, tagged with every filter."""
+        keys = [c for c in agg.columns if c not in ("invoice_month", "rev")]
+        # Blocks of the calendar that some filter needs: fewer than two for each month, so safe to broadcast.
+        needed = self._stored_blocks.select("level", "block").distinct().select(
+            "level", "block", F.explode(F.sequence(
+                F.call_function("shiftleft", F.col("block"), F.col("level")),
+                F.call_function("shiftleft", F.col("block") + 1, F.col("level")) - 1)).alias("month_number"))
+        numbered = agg.withColumn("month_number", month_number("invoice_month"))
+        sums = cut_lineage(numbered.join(F.broadcast(needed), "month_number")
+                           .groupBy("level", "block", *keys).agg(F.sum("rev").alias("rev")))
+        everywhere = self._stored_blocks.filter(F.size("country_set") == 0).drop("country_set")
+        listed = self._stored_blocks.filter(F.size("country_set") > 0).select(
+            "filter_id", "level", "block", F.explode("country_set").alias("country"))
+        return sums.join(everywhere, ["level", "block"]).unionByName(sums.join(listed, ["level", "block", "country"]))
+
     @cached_property
     def monthly_revenue(self) -> DataFrame:
         """Exact revenue per filter and month."""
@@ -92,7 +137,7 @@ class RequestBatch:
     @cached_property
     def top_products(self) -> DataFrame:
         """Products of each filter ranked by revenue, kept up to the largest N any request asks for."""
-        totals = self.attach(self.sales.products).groupBy("filter_id", "stock_code", "description").agg(
+        totals = self.attach_blocks(self.sales.products).groupBy("filter_id", "stock_code", "description").agg(
             as_double(F.sum("rev")).alias("total_revenue"))
         # The largest N is one number; a literal limit lets Spark cut each filter's
         # products to N per partition before the shuffle. The KPIs need the first.
@@ -129,7 +174,15 @@ def plan_requests(requests: DataFrame, fct: DataFrame) -> RequestBatch:
         in_range.filter(F.size("country_set") > 0)
         .select("filter_id", "invoice_month", F.explode("country_set").alias("country"))
     )
-    return RequestBatch(mapped, cells_all, cells_listed, sales)
+    # Ranges are cut to the trading span, one row, which bounds the size of blocks.
+    start, end = months.agg(F.min(month_number("invoice_month")), F.max(month_number("invoice_month"))).first()
+    ranges = filters.select(
+        "filter_id", "country_set",
+        F.greatest(month_number("first_month"), F.lit(start)).alias("first"),
+        F.least(month_number("last_month"), F.lit(end)).alias("last"),
+    ).filter(F.lit(start is not None) & F.col("first_month").isNotNull() & F.col("last_month").isNotNull())
+    blocks = month_blocks(ranges, 0 if start is None else end - start + 1)
+    return RequestBatch(mapped, cells_all, cells_listed, blocks, sales)
 
 
 def _per_request(batch: RequestBatch, per_filter: DataFrame, *cols: str) -> DataFrame:
@@ -185,7 +238,7 @@ def filter_kpis(batch: RequestBatch) -> DataFrame:
     invoices = single_per_filter.join(multi_per_filter, "filter_id", "full").select(
         "filter_id", (F.coalesce("__single", F.lit(0)) + F.coalesce("__multi", F.lit(0))).alias("__invoices"))
 
-    customer_totals = batch.attach(batch.sales.customers).groupBy("filter_id", "customer_id").agg(
+    customer_totals = batch.attach_blocks(batch.sales.customers).groupBy("filter_id", "customer_id").agg(
         F.sum("rev").alias("total"))
     medians = exact_median(customer_totals, "total", ["filter_id"], out_col="median_clv")
 
