@@ -13,7 +13,7 @@ from tillroll.plans.requests import report_tables_per_request, write_per_request
 from tillroll.plans.views import METRIC_VIEWS, list_relations, register_metric_views, register_stored_tables
 from tillroll.plans.views import view_row_counts
 from tillroll.plans.warehouse_job import build_warehouse
-from tillroll.sources.warehouse import scan_fact, write_fact_table, write_raw_table
+from tillroll.sources.warehouse import preview, scan_fact, write_fact_table, write_raw_table
 from tillroll.streaming import feed_sql
 from tillroll.streaming.history import merge_arrivals, merged_table, store_export_fact
 
@@ -39,6 +39,17 @@ def test_fact_overwrite_drops_stale_months(spark, raw):
     assert scan_fact(spark, path).columns == fct.columns
 
 
+def test_chosen_months_and_preview(spark, raw, tmp_path):
+    fct = write_fact_table(clean_transactions(raw), f"{tmp_path}/fct")
+    months = [dt.date(2023, 1, 31), dt.date(2023, 3, 31)]
+    chosen = scan_fact(spark, f"{tmp_path}/fct", months)
+    assert rows(chosen) == [r for r in rows(fct) if r[fct.columns.index("invoice_month")] in months] != []
+    assert "PartitionFilters: [invoice_month" in chosen._jdf.queryExecution().toString()
+    some = preview(fct, 7)
+    assert some.columns == fct.columns and some.count() == 7 and set(rows(some)) <= set(rows(fct))
+    assert preview(chosen.filter("false")).count() == 0
+
+
 def test_raw_table_is_replaced_and_unchanged(spark, raw):
     path = f"{tempfile.mkdtemp(prefix='wh-', dir='/tmp')}/raw"
     write_raw_table(raw.limit(10), path)
