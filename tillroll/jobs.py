@@ -442,11 +442,12 @@ def _arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _run_feed(spark: SparkSession, folder: str, rollups: tuple[str, ...] = ()):
+    from tillroll.sources.tables import LINE_ARRIVALS, table_files
     from tillroll.streaming.upsert import run_upsert
 
     base = run_dir(spark, "feed")
-    return run_upsert(spark, folder, f"{base}/tables", f"{base}/checkpoint",
-                      file_pattern="line_arrivals.parquet", rollups=rollups)
+    source, pattern = table_files(spark, folder, LINE_ARRIVALS)
+    return run_upsert(spark, source, f"{base}/tables", f"{base}/checkpoint", file_pattern=pattern, rollups=rollups)
 
 
 def stream_fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
