@@ -468,11 +468,13 @@ def stream_active_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_daily_revenue_late_cut(spark: SparkSession, folder: str, bound_days: int = LATE_BOUND_DAYS) -> DataFrame:
+    from tillroll.sources.tables import LINE_ARRIVALS, table_files
     from tillroll.streaming.upsert import daily_revenue, run_late_cut
 
     base = run_dir(spark, "feed_late_cut")
-    on_time = run_late_cut(spark, folder, f"{base}/tables", f"{base}/checkpoint",
-                           file_pattern="line_arrivals.parquet", bound_days=bound_days)
+    source, pattern = table_files(spark, folder, LINE_ARRIVALS)
+    on_time = run_late_cut(spark, source, f"{base}/tables", f"{base}/checkpoint", file_pattern=pattern,
+                           bound_days=bound_days)
     return daily_revenue(spark.read.parquet(on_time), bound_days)
 
 
