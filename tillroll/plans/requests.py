@@ -11,9 +11,13 @@ than filtering the fact lines once per request, the batch:
 3. aggregates the fact lines per cell (and per customer, product or invoice
    where a KPI needs it), stores each aggregate, and derives every section from
    these, so the number of sections doesn't change how often the lines are read;
-4. sums customers and products up over blocks of 1, 2, 4, 8 ... months as well. A
-   filter's range is a few such blocks, so the rows joined for it grow with the
-   logarithm of its months.
+4. sums countries up over blocks of 1, 2, 4, 8 ... months as well. A filter's range
+   is a few such blocks, so the rows joined for it grow with the logarithm of its
+   months;
+5. keeps the monthly revenue of each customer and product in one row for each area,
+   which is a country or everywhere. What one of them spent or sold in an area and a
+   range of months serves all filters that select both, and is computed where it is
+   needed, so that the customers and products of each filter are never stored.
 
 A filter listing countries joins on (month, country); an all-countries filter
 joins on month alone. Names are matched exactly; a list of names that match
@@ -32,11 +36,41 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import as_double, money_sum, safe_ratio
 from tillroll.functions.text import product_label
 from tillroll.operators.retention import AS_WRITTEN, CALENDAR, latest_retention, retention_series
-from tillroll.operators.statistics import exact_median
 from tillroll.plans.report import KPI_COLUMNS
-from tillroll.session import cut_lineage
+from tillroll.session import cut_lineage, store
 
 DEFAULT_TOP_N = 10
+EVERYWHERE = "*"
+SPAN = ["area", "first", "last"]
+TOTAL_TYPE = "decimal(38,4)"
+
+
+def country_area(country) -> F.Column:
+    """The area of one country, which no country's name can confuse with everywhere."""
+    return F.concat(F.lit("="), country)
+
+
+def revenue_within(first, last) -> F.Column:
+    """Sum of the `sales` of these months; null when there are none."""
+    return F.aggregate(F.sequence(first, last), F.lit(None).cast(TOTAL_TYPE), lambda total, month: F.coalesce(
+        total + F.element_at("sales", month), F.element_at("sales", month), total).cast(TOTAL_TYPE))
+
+
+def running_sales(start: int, end: int) -> F.Column:
+    """Revenue and months with `sales` before each month from `start` to the one after `end`."""
+    def row(total, months):
+        return F.array(F.struct(total.cast(TOTAL_TYPE).alias("total"), months.alias("months")))
+
+    def extended(running, month):
+        before, rev = F.element_at(running, -1), F.element_at("sales", month)
+        return F.concat(running, row(before["total"] + F.coalesce(rev, F.lit(0)), before["months"] + rev.isNotNull().cast("int")))
+
+    return F.aggregate(F.sequence(F.lit(start), F.lit(end)), row(F.lit(0), F.lit(0)), extended)
+
+
+def value_range(total) -> F.Column:
+    """Number of the value range that holds a total: 32 for each power of two."""
+    return F.floor(F.log2(F.greatest(total, F.lit(2.0 ** -32))) * 32).cast("int")
 
 
 def month_number(month) -> F.Column:
@@ -68,7 +102,7 @@ class SalesCells:
 
     def _revenue_by(self, *columns: str) -> DataFrame:
         grouped = self.fct.groupBy("invoice_month", "country", *columns)
-        return cut_lineage(grouped.agg(money_sum("line_revenue").alias("rev")))
+        return store(grouped.agg(money_sum("line_revenue").alias("rev")))
 
     @cached_property
     def revenue(self) -> DataFrame:
@@ -85,7 +119,7 @@ class SalesCells:
 
     @cached_property
     def invoices(self) -> DataFrame:
-        return cut_lineage(self.fct.select("invoice_no", "invoice_month", "country").distinct())
+        return store(self.fct.select("invoice_no", "invoice_month", "country").distinct())
 
 
 @dataclass
@@ -96,7 +130,10 @@ class RequestBatch:
     cells_all: DataFrame  # filter_id, invoice_month            (all-countries filters)
     cells_listed: DataFrame  # filter_id, invoice_month, country  (filters with a country list)
     blocks: DataFrame     # filter_id, country_set, level, block
+    areas: DataFrame      # filter_id, area, first, last         (one row for each area that a filter selects)
     sales: SalesCells
+    start: int            # first and last month with data, as month numbers
+    end: int
 
     def attach(self, agg: DataFrame) -> DataFrame:
         """Tag rows of a (invoice_month, country, ...) aggregate with every filter selecting them."""
@@ -131,21 +168,134 @@ class RequestBatch:
 
     @cached_property
     def country_revenue(self) -> DataFrame:
-        return self.attach(self.sales.revenue).groupBy("filter_id", "country").agg(
+        return self.attach_blocks(self.sales.revenue).groupBy("filter_id", "country").agg(
             as_double(F.sum("rev")).alias("revenue"))
 
+    def in_areas(self, cells: DataFrame) -> DataFrame:
+        """Rows of a (invoice_month, country, ...) table for each area that holds them and that some filter selects."""
+        areas = F.explode(F.array(F.lit(EVERYWHERE), country_area(F.col("country")))).alias("area")
+        placed = cells.select(areas, month_number("invoice_month").alias("month"), "*")
+        return placed.join(F.broadcast(self.areas.select("area").distinct()), "area", "left_semi")
+
+    def histories(self, sums: DataFrame, *item: str) -> DataFrame:
+        """The monthly revenue of each item in each area, as (area, item, sales)."""
+        monthly = self.in_areas(sums).groupBy("area", F.struct(*item).alias("item"), "month").agg(F.sum("rev").alias("rev"))
+        return store(monthly.groupBy("area", "item").agg(F.map_from_entries(F.collect_list(F.struct("month", "rev"))).alias("sales")))
+
+    def span_totals(self, histories: DataFrame) -> DataFrame:
+        """What each item brought in each area and range of months that some filter selects; computed anew on each use."""
+        # Pairs of an area and a range of the calendar, however many filters select them.
+        spans = self.areas.groupBy("area").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+        running = histories.select("area", "item", running_sales(self.start, self.end).alias("running"))
+        before, until = F.col("running")[F.col("span.first") - self.start], F.col("running")[F.col("span.last") - self.start + 1]
+        return (running.join(F.broadcast(spans), "area").select("area", "item", "running", F.explode("spans").alias("span"))
+                .filter(until["months"] > before["months"])
+                .select("area", "span.first", "span.last", "item", (until["total"] - before["total"]).cast(TOTAL_TYPE).alias("total")))
+
+    def area_totals(self, chosen: DataFrame, histories: DataFrame) -> DataFrame:
+        """What the chosen (filter_id, item) brought in each area of their filter."""
+        return (chosen.join(self.areas, "filter_id").join(histories, ["area", "item"])
+                .select("filter_id", "item", revenue_within("first", "last").alias("total")).filter("total IS NOT NULL"))
+
+    def shared(self, places: DataFrame) -> DataFrame:
+        """The (filter_id, item) with two or more of the filter's areas among the item's; `places` has (area, item)."""
+        def pairs(table: DataFrame, key: str) -> DataFrame:
+            other = table.select(key, F.col("area").alias("other"))
+            return table.select(key, "area").join(other, key).filter("area < other")
+
+        return pairs(self.areas, "filter_id").join(pairs(places.filter(F.col("area") != EVERYWHERE), "item"),
+                                                   ["area", "other"]).select("filter_id", "item").distinct()
+
     @cached_property
     def top_products(self) -> DataFrame:
-        """Products of each filter ranked by revenue, kept up to the largest N any request asks for."""
-        totals = self.attach_blocks(self.sales.products).groupBy("filter_id", "stock_code", "description").agg(
-            as_double(F.sum("rev")).alias("total_revenue"))
-        # The largest N is one number; a literal limit lets Spark cut each filter's
-        # products to N per partition before the shuffle. The KPIs need the first.
-        max_n = max(self.requests.agg(F.max("top_n")).first()[0] or 0, 1)
+        """Products of each filter ranked by revenue, kept up to the largest N its requests ask for.
+
+        Of a filter's areas, take the one whose N-th product brought most. The N
+        best products of the filter brought no less in total, and so, in one area
+        at least, that amount divided by the number of areas. Only products that
+        did are summed up over the areas. This holds as no revenue is negative.
+        """
+        histories = self.histories(self.sales.products, "stock_code", "description")
+        # The KPIs need the first product. The largest N is one number; a literal limit
+        # lets Spark cut each range's products to N per partition before the shuffle.
+        wanted = self.requests.groupBy("filter_id").agg(F.greatest(F.max("top_n"), F.lit(1)).alias("n"))
+        max_n = wanted.agg(F.max("n")).first()[0] or 1
+        best = Window.partitionBy(*SPAN).orderBy(F.col("total").desc())
+        leaders = (self.span_totals(histories).select(*SPAN, "total").withColumn("n", F.row_number().over(best))
+                   .filter(F.col("n") <= F.lit(int(max_n))))
+        asked = self.areas.join(wanted, "filter_id")
+        # A little less than the bound, as totals are compared as doubles.
+        least = store(asked.join(leaders, [*SPAN, "n"], "left").groupBy("filter_id").agg(
+            (F.coalesce(as_double(F.max("total")), F.lit(0.0)) / F.count(F.lit(1)) * (1 - 1e-9)).alias("least")))
+        bounded = self.areas.join(least, "filter_id")
+        lowest = bounded.groupBy(*SPAN).agg(F.min("least").alias("lowest"))
+        strong = self.span_totals(histories).join(F.broadcast(lowest), SPAN).filter("total >= lowest")
+        chosen = bounded.join(strong, SPAN).filter("total >= least").select("filter_id", "item").distinct()
+        totals = self.area_totals(chosen, histories).groupBy("filter_id", "item").agg(
+            as_double(F.sum("total")).alias("total_revenue")).select("filter_id", "item.*", "total_revenue")
         order = Window.partitionBy("filter_id").orderBy(
             F.col("total_revenue").desc(), F.col("stock_code").asc_nulls_last(), F.col("description").asc_nulls_last())
-        return cut_lineage(totals.withColumn("position", F.row_number().over(order))
-                           .filter(F.col("position") <= F.lit(int(max_n))))
+        return store(totals.withColumn("position", F.row_number().over(order)).filter(F.col("position") <= F.lit(int(max_n)))
+                     .join(wanted, "filter_id").filter("position <= n").drop("n"))
+
+    @cached_property
+    def invoice_counts(self) -> DataFrame:
+        """Distinct invoices per filter."""
+        placed = self.in_areas(self.sales.invoices).groupBy("area", F.col("invoice_no").alias("item")).agg(
+            F.array_sort(F.collect_set("month")).alias("months"))
+        placed = store(placed)
+        # Nearly all invoices lie in one month, so few lists of months differ.
+        alike = placed.groupBy("area", "months").agg(F.count(F.lit(1)).alias("invoices"))
+        inside = F.exists("months", lambda month: month.between(F.col("first"), F.col("last")))
+        spans = self.areas.select(*SPAN).distinct()
+        counts = spans.join(alike, "area").filter(inside).groupBy(*SPAN).agg(F.sum("invoices").alias("n"))
+        # An invoice in several areas of a filter was counted in each.
+        again = (self.shared(placed).join(self.areas, "filter_id").join(placed, ["area", "item"]).filter(inside)
+                 .groupBy("filter_id", "item").agg((1 - F.count(F.lit(1))).alias("n")))
+        return (self.areas.join(counts, SPAN).select("filter_id", "n").unionByName(again.select("filter_id", "n"))
+                .groupBy("filter_id").agg(F.sum("n").alias("invoices")))
+
+    @cached_property
+    def customer_medians(self) -> DataFrame:
+        """Exact median of what the customers of each filter spent in it (mean of the middle two for an even count).
+
+        Customers are counted by value range first, then only the values of the
+        ranges with the middle ranks are ordered. A customer who bought in several
+        areas of a filter counts once with the sum, and the parts are taken off.
+        """
+        histories = self.histories(self.sales.customers, "customer_id")
+        spent = self.span_totals(histories).select(*SPAN, as_double("total").alias("total")).withColumn("range", value_range(F.col("total")))
+        parts = self.area_totals(self.shared(histories.select("area", "item")), histories).groupBy("filter_id", "item").agg(
+            as_double(F.sum("total")).alias("whole"), F.collect_list(as_double("total")).alias("parts"))
+        whole = F.array(F.struct(F.col("whole").alias("total"), F.lit(1).alias("n")))
+        off = F.transform("parts", lambda part: F.struct(part.alias("total"), F.lit(-1).alias("n")))
+        moved = store(parts.select("filter_id", F.explode(F.concat(whole, off)).alias("value")).groupBy("filter_id", "value.total")
+                      .agg(F.sum("value.n").alias("n")).withColumn("range", value_range(F.col("total"))))
+
+        counts = spent.groupBy(*SPAN, "range").agg(F.count(F.lit(1)).alias("n"))
+        by_range = self.areas.join(counts, SPAN).select("filter_id", "range", "n").unionByName(
+            moved.select("filter_id", "range", "n")).groupBy("filter_id", "range").agg(F.sum("n").alias("n"))
+        all_of = Window.partitionBy("filter_id")
+        upto = all_of.orderBy("range").rowsBetween(Window.unboundedPreceding, 0)
+        middle = store(
+            by_range.select("filter_id", "range", "n", F.sum("n").over(upto).alias("upto"), F.sum("n").over(all_of).alias("customers"))
+            .withColumns({"low": F.floor((F.col("customers") + 1) / 2), "high": F.floor(F.col("customers") / 2) + 1})
+            .withColumn("before", F.col("upto") - F.col("n"))
+            .filter("(before < low AND low <= upto) OR (before < high AND high <= upto)")
+            .select("filter_id", "range", "before", "low", "high"))
+
+        asked = self.areas.join(middle, "filter_id")
+        values = (spent.join(F.broadcast(asked.select(*SPAN, "range").distinct()), [*SPAN, "range"], "left_semi")
+                  .groupBy(*SPAN, "range", "total").agg(F.count(F.lit(1)).alias("n")))
+        columns = ["filter_id", "before", "low", "high", "total", "n"]
+        near = asked.join(values, [*SPAN, "range"]).select(*columns).unionByName(
+            moved.join(middle, ["filter_id", "range"]).select(*columns))
+        ranked = near.groupBy("filter_id", "low", "high", "total").agg(F.sum("n").alias("n"), F.min("before").alias("before"))
+        running = all_of.orderBy("total").rowsBetween(Window.unboundedPreceding, 0)
+        ranked = ranked.select("*", (F.min("before").over(all_of) + F.sum("n").over(running)).alias("upto"))
+        return ranked.groupBy("filter_id").agg(((
+            F.min(F.when(F.col("upto") >= F.col("low"), F.col("total")))
+            + F.min(F.when(F.col("upto") >= F.col("high"), F.col("total")))) / 2).alias("median_clv"))
 
 
 def plan_requests(requests: DataFrame, fct: DataFrame) -> RequestBatch:
@@ -182,7 +332,10 @@ def plan_requests(requests: DataFrame, fct: DataFrame) -> RequestBatch:
         F.least(month_number("last_month"), F.lit(end)).alias("last"),
     ).filter(F.lit(start is not None) & F.col("first_month").isNotNull() & F.col("last_month").isNotNull())
     blocks = month_blocks(ranges, 0 if start is None else end - start + 1)
-    return RequestBatch(mapped, cells_all, cells_listed, blocks, sales)
+    listed = F.when(F.size("country_set") > 0, F.transform("country_set", country_area)).otherwise(F.array(F.lit(EVERYWHERE)))
+    areas = ranges.filter("first <= last").select("filter_id", F.explode(listed).alias("area"), "first", "last")
+    return RequestBatch(mapped, cells_all, cells_listed, blocks, store(areas.filter("area IS NOT NULL")), sales,
+                        start or 0, end or 0)
 
 
 def _per_request(batch: RequestBatch, per_filter: DataFrame, *cols: str) -> DataFrame:
@@ -221,36 +374,15 @@ def filter_kpis(batch: RequestBatch) -> DataFrame:
         F.sum("rev").alias("__revenue"),
     )
 
-    # Distinct invoices: an invoice inside one (month, country) cell is counted
-    # per cell; only the few spanning several cells are matched to filters one by one.
-    inv_cells = batch.sales.invoices
-    spread = inv_cells.groupBy("invoice_no").agg(
-        F.count(F.lit(1)).alias("__cells"),
-        F.first("invoice_month").alias("invoice_month"),
-        F.first("country").alias("country"),
-    )
-    single = (spread.filter(F.col("__cells") == 1)
-              .groupBy("invoice_month", "country").agg(F.count(F.lit(1)).alias("__n")))
-    single_per_filter = batch.attach(single).groupBy("filter_id").agg(F.sum("__n").alias("__single"))
-    multi = inv_cells.join(spread.filter(F.col("__cells") > 1).select("invoice_no"), "invoice_no", "left_semi")
-    multi_per_filter = batch.attach(multi).groupBy("filter_id").agg(
-        F.count_distinct("invoice_no").alias("__multi"))
-    invoices = single_per_filter.join(multi_per_filter, "filter_id", "full").select(
-        "filter_id", (F.coalesce("__single", F.lit(0)) + F.coalesce("__multi", F.lit(0))).alias("__invoices"))
-
-    customer_totals = batch.attach_blocks(batch.sales.customers).groupBy("filter_id", "customer_id").agg(
-        F.sum("rev").alias("total"))
-    medians = exact_median(customer_totals, "total", ["filter_id"], out_col="median_clv")
-
     top = batch.top_products.filter(F.col("position") == 1).select(
         "filter_id", F.col("total_revenue").alias("top_product_revenue"))
 
     return (
-        current.join(invoices, "filter_id", "left")
-        .join(medians, "filter_id", "left")
+        current.join(batch.invoice_counts, "filter_id", "left")
+        .join(batch.customer_medians, "filter_id", "left")
         .join(top, "filter_id", "left")
         .select("filter_id", "current_mrr",
-                safe_ratio(F.col("__revenue"), F.col("__invoices")).alias("aov"),
+                safe_ratio(F.col("__revenue"), F.col("invoices")).alias("aov"),
                 "median_clv", "top_product_revenue")
     )
 
