@@ -334,7 +334,9 @@ def plan_requests(requests: DataFrame, fct: DataFrame) -> RequestBatch:
     blocks = month_blocks(ranges, 0 if start is None else end - start + 1)
     listed = F.when(F.size("country_set") > 0, F.transform("country_set", country_area)).otherwise(F.array(F.lit(EVERYWHERE)))
     areas = ranges.filter("first <= last").select("filter_id", F.explode(listed).alias("area"), "first", "last")
-    return RequestBatch(mapped, cells_all, cells_listed, blocks, store(areas.filter("area IS NOT NULL")), sales,
+    # Names that match no country would only widen the search for a filter's best products.
+    held = sales.revenue.select(F.explode(F.array(F.lit(EVERYWHERE), country_area(F.col("country")))).alias("area")).distinct()
+    return RequestBatch(mapped, cells_all, cells_listed, blocks, store(areas.join(F.broadcast(held), "area", "left_semi")), sales,
                         start or 0, end or 0)
 
 
