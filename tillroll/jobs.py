@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import cleaning, customers, filters, month_ranges, orders, products, quality, retention, revenue
 from tillroll.operators.filters import SAMPLE_FILTER, ReportFilter
 from tillroll.plans import report
-from tillroll.session import run_dir
+from tillroll.session import run_dir, store
 from tillroll.sources.columns import check_required_columns as _check_columns
 from tillroll.sources.tables import RETAIL_LINES, WORKBOOK_LINES, read_table
 
@@ -42,13 +42,15 @@ def stored_retail_fact(spark: SparkSession, folder: str, fact_path: str | None =
     """The fact table stored at `fact_path`; without it, the export is cleaned and stored for this run.
 
     Jobs that read the fact lines several times use this: one parse, then
-    columnar scans that prune columns and months.
+    columnar scans that prune columns. For a single run the lines stay in the
+    order of the export: dealing them out by month first would shuffle them all,
+    which takes several times the room of the export.
     """
-    from tillroll.sources.warehouse import scan_fact as _scan, write_fact_table as _write_fact
+    from tillroll.sources.warehouse import scan_fact as _scan
 
     if fact_path:
         return _scan(spark, fact_path)
-    return _write_fact(retail_fact(spark, folder), f"{run_dir(spark, 'fact')}/fct_transactions")
+    return store(retail_fact(spark, folder))
 
 
 # --- cleaning -----------------------------------------------------------------
