@@ -10,7 +10,8 @@ than filtering the fact lines once per request, the batch:
    months against the small table of months that have data;
 3. aggregates the fact lines per cell (and per customer, product or invoice
    where a KPI needs it), stores each aggregate, and derives every section from
-   these, so the number of sections doesn't change how often the lines are read;
+   these, so the number of sections doesn't change how often the lines are read.
+   What it derives for each filter is stored too, which keeps every plan small;
 4. sums countries up over blocks of 1, 2, 4, 8 ... months as well. A filter's range
    is a few such blocks, so the rows joined for it grow with the logarithm of its
    months;
@@ -35,7 +36,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import as_double, money_sum, safe_ratio
 from tillroll.functions.text import product_label
-from tillroll.operators.retention import AS_WRITTEN, CALENDAR, latest_retention, retention_series
+from tillroll.operators.retention import AS_WRITTEN, CALENDAR, retention_series
 from tillroll.plans.report import KPI_COLUMNS
 from tillroll.session import cut_lineage, store
 
@@ -108,6 +109,13 @@ class SalesCells:
     def revenue(self) -> DataFrame:
         return self._revenue_by()
 
+    @cached_property
+    def retention(self) -> DataFrame:
+        """The retention rate of each month in both modes, which no filter changes."""
+        calendar, as_written = [retention_series(self.customers, mode).select(F.lit(mode).alias("mode"), "invoice_month", "retention_rate")
+                                for mode in (CALENDAR, AS_WRITTEN)]
+        return store(calendar.unionByName(as_written))
+
     @cached_property
     def products(self) -> DataFrame:
         return self._revenue_by("stock_code", "description")
@@ -164,7 +172,7 @@ class RequestBatch:
     @cached_property
     def monthly_revenue(self) -> DataFrame:
         """Exact revenue per filter and month."""
-        return self.attach(self.sales.revenue).groupBy("filter_id", "invoice_month").agg(F.sum("rev").alias("rev"))
+        return store(self.attach(self.sales.revenue).groupBy("filter_id", "invoice_month").agg(F.sum("rev").alias("rev")))
 
     @cached_property
     def country_revenue(self) -> DataFrame:
@@ -252,8 +260,8 @@ class RequestBatch:
         # An invoice in several areas of a filter was counted in each.
         again = (self.shared(placed).join(self.areas, "filter_id").join(placed, ["area", "item"]).filter(inside)
                  .groupBy("filter_id", "item").agg((1 - F.count(F.lit(1))).alias("n")))
-        return (self.areas.join(counts, SPAN).select("filter_id", "n").unionByName(again.select("filter_id", "n"))
-                .groupBy("filter_id").agg(F.sum("n").alias("invoices")))
+        return store(self.areas.join(counts, SPAN).select("filter_id", "n").unionByName(again.select("filter_id", "n"))
+                     .groupBy("filter_id").agg(F.sum("n").alias("invoices")))
 
     @cached_property
     def customer_medians(self) -> DataFrame:
@@ -293,9 +301,9 @@ class RequestBatch:
         ranked = near.groupBy("filter_id", "low", "high", "total").agg(F.sum("n").alias("n"), F.min("before").alias("before"))
         running = all_of.orderBy("total").rowsBetween(Window.unboundedPreceding, 0)
         ranked = ranked.select("*", (F.min("before").over(all_of) + F.sum("n").over(running)).alias("upto"))
-        return ranked.groupBy("filter_id").agg(((
+        return store(ranked.groupBy("filter_id").agg(((
             F.min(F.when(F.col("upto") >= F.col("low"), F.col("total")))
-            + F.min(F.when(F.col("upto") >= F.col("high"), F.col("total")))) / 2).alias("median_clv"))
+            + F.min(F.when(F.col("upto") >= F.col("high"), F.col("total")))) / 2).alias("median_clv")))
 
 
 def plan_requests(requests: DataFrame, fct: DataFrame) -> RequestBatch:
@@ -404,13 +412,8 @@ def report_tables_per_request(requests: DataFrame, fct: DataFrame) -> DataFrame:
                             value.cast("double").alias("value"))
 
     mrr = _per_request(batch, batch.monthly_revenue, "invoice_month", "rev")
-    series = (
-        retention_series(batch.sales.customers, CALENDAR).select(F.lit(CALENDAR).alias("mode"), "invoice_month", "retention_rate")
-        .unionByName(retention_series(batch.sales.customers, AS_WRITTEN).select(
-            F.lit(AS_WRITTEN).alias("mode"), "invoice_month", "retention_rate"))
-    )
     # At most two series of one row per month: small enough to broadcast.
-    retention = batch.requests.join(F.broadcast(series), "mode")
+    retention = batch.requests.join(F.broadcast(batch.sales.retention), "mode")
     top = top_products_per_request_from(batch)
     country = _per_request(batch, batch.country_revenue, "country", "revenue")
     kpi_wide = kpi_snapshot_from(batch)
@@ -435,10 +438,8 @@ def top_products_per_request_from(batch: RequestBatch) -> DataFrame:
 
 def kpi_snapshot_from(batch: RequestBatch) -> DataFrame:
     per_filter = filter_kpis(batch)
-    retention = (
-        latest_retention(batch.sales.customers, CALENDAR).select(F.lit(CALENDAR).alias("mode"), "latest_retention")
-        .unionByName(latest_retention(batch.sales.customers, AS_WRITTEN).select(F.lit(AS_WRITTEN).alias("mode"), "latest_retention"))
-    )
+    retention = batch.sales.retention.groupBy("mode").agg(
+        F.max_by("retention_rate", "invoice_month").alias("latest_retention"))
     return (
         batch.requests.join(per_filter, "filter_id", "left")
         .join(F.broadcast(retention), "mode", "left")
