@@ -266,7 +266,8 @@ def approx_clv_median(spark: SparkSession, folder: str, flt: ReportFilter = SAMP
 # --- data quality -------------------------------------------------------------
 
 def duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.duplicate_lines(retail_fact(spark, folder))
+    raw = retail_raw(spark, folder)
+    return quality.duplicate_lines(cleaning.clean_transactions(raw), raw.count())
 
 
 def invoices_spanning_groups(spark: SparkSession, folder: str) -> DataFrame:

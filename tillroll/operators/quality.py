@@ -20,10 +20,19 @@ from tillroll.operators.revenue import mrr_monthly, revenue_by_country_monthly
 from tillroll.schema import FACT_COLUMNS
 
 
-def duplicate_lines(fct: DataFrame) -> DataFrame:
-    """Distinct fact rows (nulls equal) occurring two or more times, with their count."""
+LINES_PER_TASK = 250_000
+
+
+def duplicate_lines(fct: DataFrame, lines: int) -> DataFrame:
+    """Distinct fact rows (nulls equal) occurring two or more times, with their count.
+
+    Few lines are repeated, so a task that counts them holds nearly all that it
+    reads. `lines`, roughly the number of rows, sets the number of tasks, which
+    keeps the memory of each the same however large the table is.
+    """
     return (
-        fct.groupBy(*FACT_COLUMNS)
+        fct.repartition(lines // LINES_PER_TASK + 1, *FACT_COLUMNS)
+        .groupBy(*FACT_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") >= 2)
     )
