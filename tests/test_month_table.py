@@ -1,6 +1,8 @@
 """Changes to stored months that stop on the way, and views over tables that are loaded again."""
 
 import datetime as dt
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -62,6 +64,17 @@ def test_file_sent_again_replaces_its_lines(spark, tmp_path):
     assert months(load_export_files(export(("a", {"CustomerID": None})), path)) == [("3", 1)]
 
 
+def test_delivered_lines_are_written_only_to_the_table(spark, tmp_path):
+    def checkpoints():
+        return set(Path(urlparse(spark.sparkContext.getCheckpointDir()).path).glob("rdd-*"))
+
+    before = checkpoints()
+    raw = spark.createDataFrame([(*line(), "a"), (*line(InvoiceDate="2023-02-01 08:00:00"), "b")], f"{SCHEMA}, source_file string")
+    for _ in range(2):
+        assert months(load_export_files(raw, str(tmp_path))) == [("1", 1), ("1", 2)]
+    assert checkpoints() == before
+
+
 def test_views_follow_a_reload(spark, tmp_path):
     built = build_warehouse(spark.createDataFrame([line()], SCHEMA), str(tmp_path))
     register_metric_views(built.fact)

@@ -1,6 +1,7 @@
 """Physical plans: cleaning is shuffle-free, and filters and projections reach the Parquet scan."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -53,3 +54,11 @@ def test_request_batch_reads_stored_aggregates(spark, sf_dir, stored_fact):
     requests = spark.read.parquet(f"{sf_dir}/report_requests.parquet")
     text = plan(report_tables_per_request(requests, scan_fact(spark, stored_fact)))
     assert "line_revenue" not in text and "Scan ExistingRDD" in text
+
+
+def test_jvm_compiles_the_cleaning_stage(spark, sf_dir, capsys):
+    """By default the JVM interprets methods of more than 8000 bytes for ever."""
+    raw = spark.read.parquet(f"{sf_dir}/retail_lines.parquet")
+    cleaning.clean_parsed(cleaning.parse_lines(raw), "source_file").explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000

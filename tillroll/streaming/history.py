@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tillroll.functions.money import as_double, money_sum
 from tillroll.operators.cleaning import clean_parsed, clean_transactions, parse_lines
 from tillroll.schema import FACT_COLUMNS, FACT_SCHEMA
-from tillroll.session import cut_lineage
+from tillroll.session import cut_lineage, store
 from tillroll.sources.month_table import MonthTable
 from tillroll.streaming.feed import LINE_KEY, current_versions, deliveries
 
@@ -71,8 +71,9 @@ def load_export_files(raw: DataFrame, fact_path: str) -> DataFrame:
     lose or gain lines are written again, and loading a file twice changes nothing.
     """
     table = MonthTable(raw.sparkSession, fact_path, FILE_FACT_SCHEMA)
-    lines = cut_lineage(clean_parsed(parse_lines(raw), "source_file"))
-    table.replace_rows(lines, raw.select("source_file").distinct())
+    # Stored, so that Spark knows how few names there are and joins the table without shuffling it.
+    files = store(raw.select("source_file").distinct())
+    table.replace_rows(clean_parsed(parse_lines(raw), "source_file"), files)
     return table.read()
 
 
